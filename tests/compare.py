@@ -92,3 +92,12 @@ def assert_same_rows(spark_df, con, sql, rel=1e-6):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert _close(g, w, rel), f"row {i}: {g} != {w}"
+
+
+def assert_same_frames(got_df, want_df, rel=1e-6):
+    """Assert that two Spark DataFrames hold the same multiset of rows (floats within ``rel``)."""
+    got = sorted(rows_of_spark(got_df), key=_sort_key)
+    want = sorted(rows_of_spark(want_df), key=_sort_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for i, (g, w) in enumerate(zip(got, want)):
+        assert _close(g, w, rel), f"row {i}: {g} != {w}"
