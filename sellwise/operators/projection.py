@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellwise.functions import as_column
+from sellwise.functions import as_column, cap, flag_code, scale_exact
 
 
 def series_key(*parts, sep: str = "_") -> Column:
@@ -62,3 +62,23 @@ def normalize_names(df: DataFrame, case: str = "lower") -> DataFrame:
     if case == "upper":
         return df.toDF(*[c.upper() for c in df.columns])
     raise ValueError(f"case must be 'lower' or 'upper', not {case!r}")
+
+
+def with_series_key(df: DataFrame, keys: Sequence[str], sep: str = "_", out: str = "keycol") -> DataFrame:
+    """Add the joined series key (NULL when any part is NULL) as an output label."""
+    return df.withColumn(out, series_key(*keys, sep=sep))
+
+
+def scale(df: DataFrame, column: str, factor: float = 1.2, out: str = "qty_new") -> DataFrame:
+    """Add ``column * factor`` computed exactly in decimal, then as double, beside the original."""
+    return df.withColumn(out, scale_exact(column, factor))
+
+
+def cap_column(df: DataFrame, column: str, upper: float = 700000, out: str | None = None) -> DataFrame:
+    """Clip ``column`` above ``upper`` (in place, or into ``out`` keeping the original)."""
+    return df.withColumn(out or column, cap(column, upper))
+
+
+def encode_flags(df: DataFrame, columns: Sequence[str], true_value: str = "Y") -> DataFrame:
+    """Add ``<column>code``: 1 where the flag equals ``true_value`` exactly, else 0."""
+    return df.withColumns({f"{c}code": flag_code(c, true_value) for c in columns})

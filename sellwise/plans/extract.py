@@ -45,6 +45,31 @@ def extract_csv_load(spark: SparkSession, base: str) -> DataFrame:
     return loaded
 
 
+EXTRACT_QUARANTINE_SQL = f"""
+WITH t AS (
+  SELECT regionid AS raw_regionid, productgroup AS raw_productgroup, yearweek AS raw_yearweek, qty AS raw_qty,
+         regexp_replace(regionid, '^\\s+|\\s+$', '', 'g') AS regionid,
+         regexp_replace(productgroup, '^\\s+|\\s+$', '', 'g') AS productgroup,
+         regexp_replace(yearweek, '^\\s+|\\s+$', '', 'g') AS yearweek,
+         {_DUCK_TRIM_QTY} AS qty
+  FROM group_extract
+  WHERE NOT (regionid IS NOT DISTINCT FROM 'regionid' AND productgroup IS NOT DISTINCT FROM 'productgroup'
+             AND yearweek IS NOT DISTINCT FROM 'yearweek' AND qty IS NOT DISTINCT FROM 'qty')
+),
+p AS (
+  SELECT raw_regionid AS regionid, raw_productgroup AS productgroup, raw_yearweek AS yearweek, raw_qty AS qty,
+    list_filter([
+      CASE WHEN regionid IS NULL THEN 'regionid_null' END,
+      CASE WHEN productgroup IS NULL THEN 'productgroup_null' END,
+      CASE WHEN NOT coalesce(regexp_full_match(yearweek, '[0-9]{{6}}'), false) THEN 'yearweek' END,
+      CASE WHEN NOT coalesce(regexp_full_match(qty, {_DUCK_NUMBER}), false) THEN 'qty' END
+    ], lambda x: x IS NOT NULL) AS problems
+  FROM t
+)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+
 def extract_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the extract that fail to load, with raw fields and problems."""
     _, quarantined = load_extract(read_table(spark, base, "group_extract"))

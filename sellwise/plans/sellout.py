@@ -338,6 +338,17 @@ def validated_sellout(spark: SparkSession, base: str) -> DataFrame:
     return with_reasons(sales, regions, products)
 
 
+SELLOUT_CLEAN_ROWS_SQL = (
+    SELLOUT_VALIDATION_SQL.replace("WHERE len(reasons) > 0", "WHERE len(reasons) = 0")
+    .replace(f"SELECT {SELLOUT_COLUMNS}, reasons FROM flagged", f"SELECT {SELLOUT_COLUMNS} FROM flagged")
+)
+
+
+def sellout_clean_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The clean table: raw rows that break no rule, columns unchanged."""
+    return validated_sellout(spark, base).where(F.size("reasons") == 0).drop("reasons")
+
+
 def sellout_validation(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine: raw rows that break at least one rule, with their reasons."""
     return validated_sellout(spark, base).where(F.size("reasons") > 0)
