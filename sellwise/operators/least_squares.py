@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellwise.config import broadcast_if_small
-
 INTERCEPT = "intercept"
 
 
@@ -119,17 +117,19 @@ def predict_least_squares(
 ) -> DataFrame:
     """Add ``out`` to ``df`` from the coefficients of each row's group.
 
-    The coefficient table has one row per group, so it is broadcast when its
-    size is within the limit; rows of groups without a model are dropped.
+    Rows of groups without a model are dropped; each row keeps its group's
+    ``n_train``. The coefficient table has
+    one row per group; adaptive execution sees its real size after the
+    solve and broadcasts it then, so no extra pass is spent measuring it.
     """
-    coef = coefficients.drop("n_train")
+    coef = coefficients
     keys = list(by)
     if not keys:
         # A global model: join every row to the single coefficient row by a constant key.
         keys = ["__model"]
         coef = coef.withColumn("__model", F.lit(0))
         df = df.withColumn("__model", F.lit(0))
-    joined = df.join(broadcast_if_small(coef), keys, "inner")
+    joined = df.join(coef, keys, "inner")
     dropped = [INTERCEPT, *[f"coef_{f}" for f in features]]
     if not by:
         dropped.append("__model")

@@ -142,8 +142,7 @@ def seasonally_adjusted_volume(
 ) -> DataFrame:
     """Each capped weekly volume divided by the seasonal index of its series and week."""
     detail = sellout_trend_detail(current_sellout(spark, base), SERIES_KEYS, order, upper)
-    index = weekly_profile(detail, SERIES_KEYS)
-    adjusted = seasonally_adjust(detail, index, SERIES_KEYS)
+    adjusted = seasonally_adjust(detail, SERIES_KEYS)
     return adjusted.select("regionid", "product", "yearweek", "volume", "avg_ratio", "adjusted")
 
 
