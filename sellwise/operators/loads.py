@@ -21,6 +21,7 @@ def latest_loads(
     df: DataFrame,
     keys: Sequence[str] = LOAD_KEYS,
     stamp: str = LOAD_STAMP,
+    hash_prefix: bool = True,
 ) -> DataFrame:
     """One row per ``keys``: the row with the latest ``stamp``, columns unchanged.
 
@@ -31,10 +32,22 @@ def latest_loads(
     Plan: one hash exchange on ``keys`` with a map-side partial aggregate, so
     repeated loads of a hot key are combined before they are shuffled.
     ``max_by`` per column keeps the aggregation buffer flat.
+
+    ``hash_prefix`` groups on a 64-bit hash of the keys ahead of the keys
+    themselves. The grouping is the same, but the sort-based aggregation then
+    compares distinct 8-byte prefixes instead of long shared text prefixes
+    (account and item codes), which is markedly faster. Turn it off when the
+    next step groups on exactly ``keys`` and should reuse this shuffle.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != stamp]
-    current = df.groupBy(*keys).agg(
+    group = keys
+    if hash_prefix:
+        df_h = df.withColumn("__key_hash", F.xxhash64(*keys))
+        group = ["__key_hash", *keys]
+    else:
+        df_h = df
+    current = df_h.groupBy(*group).agg(
         F.max(stamp).alias(stamp),
         *[F.max_by(c, stamp).alias(c) for c in others],
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sellwise.functions import VOLUME_CAP, cap, year_of
 from sellwise.operators.joins import enrich
+from sellwise.operators.loads import latest_loads
 from sellwise.operators.projection import series_key
 from sellwise.operators.seasonality import (
     TREND_ORDER,
@@ -31,7 +32,7 @@ from sellwise.operators.stats import (
 )
 from sellwise.operators.volume import SERIES_KEYS, series_volume
 from sellwise.plans.sellout import CURRENT_SELLOUT_CTE, current_sellout
-from sellwise.sources.tables import read_table
+from sellwise.sources.tables import read_sellout, read_table
 
 # Weekly volume per region, product and well-formed week; all-NULL groups give no row.
 SERIES_VOLUME_CTE = (
@@ -154,7 +155,9 @@ def item_seasonal_index(
 ) -> DataFrame:
     """Seasonal index per account, item and week of year, over every account-item series."""
     keys = ("accountid", "item")
-    detail = sellout_trend_detail(current_sellout(spark, base), keys, order, upper)
+    # The weekly sum groups on the load key itself, so it reuses the dedup's shuffle.
+    current = latest_loads(read_sellout(spark, base), hash_prefix=False)
+    detail = sellout_trend_detail(current, keys, order, upper)
     return weekly_profile(detail, keys)
 
 
