@@ -1,8 +1,8 @@
-"""Command-line entry points, for ``spark-submit`` or ``python -m sellwise.cli``.
+"""Command-line entry points, for ``spark-submit`` (package shipped with ``--py-files``) or ``python -m sellwise.cli``.
 
 Examples::
 
-    spark-submit -m sellwise.cli seasonal-index --input /data/sales \\
+    spark-submit --py-files sellwise.zip sellwise/cli.py seasonal-index --input /data/sales \\
         --jdbc-url jdbc:postgresql://db/analytics --jdbc-user etl --order 17 --cap 700000
     python -m sellwise.cli stream-seasonal-refresh --input /landing/sellout --work /shared/seasonal
 
@@ -96,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--input", required=True, help="landing folder of sell-out Parquet files")
         p.add_argument("--work", required=True, help="shared folder for state, output and checkpoint")
         p.add_argument("--max-files-per-trigger", type=int)
+        p.add_argument("--every", help="processing-time trigger such as '5 minutes'; omit to process what is available and stop")
     return parser
 
 
@@ -121,16 +122,19 @@ def run(spark: SparkSession, args) -> dict:
     else:
         source = streams.sellout_stream(spark, args.input, max_files_per_trigger=args.max_files_per_trigger)
         w = args.work.rstrip("/")
+        every = args.every
         if cmd == "stream-upsert":
-            query = streams.upsert_current(source, f"{w}/log", f"{w}/checkpoint")
+            query = streams.upsert_current(source, f"{w}/log", f"{w}/checkpoint", processing_time=every)
         elif cmd == "stream-weekly-volume":
-            query = streams.maintain_weekly_volume(source, f"{w}/log", f"{w}/totals", f"{w}/checkpoint")
+            query = streams.maintain_weekly_volume(
+                source, f"{w}/log", f"{w}/totals", f"{w}/checkpoint", processing_time=every
+            )
         elif cmd == "stream-seasonal-refresh":
             query = streams.refresh_seasonal_index(
-                source, f"{w}/log", f"{w}/totals", f"{w}/index", f"{w}/checkpoint"
+                source, f"{w}/log", f"{w}/totals", f"{w}/index", f"{w}/checkpoint", processing_time=every
             )
         else:
-            query = streams.raise_cap_alerts(source, f"{w}/alerts", f"{w}/checkpoint")
+            query = streams.raise_cap_alerts(source, f"{w}/alerts", f"{w}/checkpoint", processing_time=every)
         streams.run_to_completion(query)
     return {"command": cmd, "status": "done"}
 
