@@ -14,6 +14,7 @@ from sellwise.functions.periods import (
     YEARWEEK_PATTERN,
     is_iso_week,
     is_yearweek,
+    iso_week_start,
     iso_weeks_in_year,
     split_field,
     week_label,
@@ -30,6 +31,7 @@ __all__ = [
     "flag_code",
     "is_iso_week",
     "is_yearweek",
+    "iso_week_start",
     "iso_weeks_in_year",
     "parse_number",
     "safe_ratio",

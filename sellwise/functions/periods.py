@@ -72,3 +72,18 @@ def split_field(text, sep: str, index: int) -> Column:
     """The ``index``-th (1-based) ``sep``-separated field of ``text`` as int, NULL if not a number."""
     field = F.split_part(as_column(text), F.lit(sep), F.lit(index))
     return F.when(field.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(field).cast("int"))
+
+
+def iso_week_start(period) -> Column:
+    """Monday (a date) of a period's ISO week; NULL unless the period names a real ISO week.
+
+    The ISO week 1 always contains 4 January, so its Monday is 4 January
+    minus the ISO weekday of that date plus one.
+    """
+    c = as_column(period)
+    year = F.substring(c, 1, 4).cast("int")
+    week = F.substring(c, 5, 2).cast("int")
+    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    iso_weekday = (F.dayofweek(jan4) + 5) % 7 + 1
+    monday = F.date_add(jan4, (week - 1) * 7 - (iso_weekday - 1))
+    return F.when(is_iso_week(c), monday)

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellwise.functions import (
+    is_iso_week,
     is_yearweek,
+    iso_week_start,
+    safe_ratio,
     scale_exact,
     week_label,
     week_of,
@@ -375,3 +378,82 @@ def approx_distinct_accounts(spark: SparkSession, base: str, rsd: float = 0.01)
         F.approx_count_distinct("accountid", rsd).alias("accounts")
     )
 
+
+
+# --- load timeliness and account shares ----------------------------------------------
+
+LATE_LOAD_REPORT_SQL = f"""
+WITH {CURRENT_SELLOUT_CTE},
+valid AS (
+  SELECT *, CAST(substr(yearweek, 1, 4) AS INT) AS y, CAST(substr(yearweek, 5, 2) AS INT) AS w
+  FROM cur
+  WHERE regexp_full_match(yearweek, '[0-9]{{6}}')
+    AND TRY_CAST(substr(yearweek, 5, 2) AS INT) BETWEEN 1 AND 53
+    AND (TRY_CAST(substr(yearweek, 5, 2) AS INT) < 53
+         OR weekofyear(make_date(TRY_CAST(substr(yearweek, 1, 4) AS INT), 12, 28)) = 53)
+),
+dated AS (
+  SELECT *, make_date(y, 1, 4) - CAST(isodow(make_date(y, 1, 4)) - 1 AS INT) + (w - 1) * 7 AS week_start
+  FROM valid
+),
+flagged AS (
+  SELECT *, loaded_at >= CAST(week_start + 7 + {{late_days}} AS TIMESTAMP) AS late FROM dated
+)
+SELECT yearweek, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
+       sum(qty) AS qty, sum(qty) FILTER (WHERE late) AS late_qty,
+       CASE WHEN sum(qty) = 0 THEN NULL
+            ELSE CAST(coalesce(sum(qty) FILTER (WHERE late), 0) AS DOUBLE) / CAST(sum(qty) AS DOUBLE) END AS late_share
+FROM flagged GROUP BY yearweek
+""".replace("{late_days}", "28")
+
+
+def late_load_report(spark: SparkSession, base: str, late_days: int = 28) -> DataFrame:
+    """Per ISO week: current rows, rows loaded more than ``late_days`` after the week ended, and their volume.
+
+    ``late_share`` is the late rows' share of the week's volume (NULL when
+    the week's volume is 0 or unknown). Only periods naming a real ISO week
+    are reported.
+    """
+    current = current_sellout(spark, base).where(is_iso_week("yearweek"))
+    deadline = F.date_add(iso_week_start("yearweek"), 7 + late_days).cast("timestamp")
+    flagged = current.withColumn("late", F.col("loaded_at") >= deadline)
+    late_qty = F.sum(F.when(F.col("late"), F.col("qty")))
+    report = flagged.groupBy("yearweek").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("late").alias("n_late"),
+        F.sum("qty").alias("qty"),
+        late_qty.alias("late_qty"),
+    )
+    share = F.when(
+        F.col("qty") != 0, safe_ratio(F.coalesce(F.col("late_qty"), F.lit(0)).cast("double"), F.col("qty").cast("double"))
+    )
+    return report.withColumn("late_share", share)
+
+
+ACCOUNT_VOLUME_SHARE_SQL = f"""
+WITH {CURRENT_SELLOUT_CTE},
+acc AS (
+  SELECT regionid, product, yearweek, accountid, CAST(sum(qty) AS DOUBLE) AS qty
+  FROM cur WHERE regexp_full_match(yearweek, '[0-9]{{6}}') AND qty IS NOT NULL
+  GROUP BY regionid, product, yearweek, accountid
+),
+tot AS (SELECT regionid, product, yearweek, sum(qty) AS total FROM acc GROUP BY ALL)
+SELECT a.regionid, a.product, a.yearweek, a.accountid, a.qty, t.total,
+       CASE WHEN t.total = 0 THEN NULL ELSE a.qty / t.total END AS share
+FROM acc a JOIN tot t USING (regionid, product, yearweek)
+"""
+
+
+def account_volume_share(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's weekly volume and its share of its region and product's weekly volume.
+
+    The per-week totals are a grouped aggregate (bounded by regions x
+    products x weeks) joined back, not a window, so a region-product-week
+    with very many accounts never has to sit in one task.
+    """
+    current = current_sellout(spark, base).where(is_yearweek("yearweek") & F.col("qty").isNotNull())
+    keys = ["regionid", "product", "yearweek"]
+    per_account = current.groupBy(*keys, "accountid").agg(F.sum("qty").cast("double").alias("qty"))
+    totals = per_account.groupBy(*keys).agg(F.sum("qty").alias("total"))
+    joined = per_account.join(totals, keys, "inner")
+    return joined.withColumn("share", safe_ratio(F.col("qty"), F.col("total")))

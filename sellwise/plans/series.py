@@ -46,10 +46,14 @@ vol AS (
 )
 
 
-def _trend_detail_sql(keys: str, where: str = "") -> str:
-    """Capped weekly volume, 17-row shrinking centred mean and ratio, per series of ``keys``."""
+def _trend_detail_sql(keys: str, where: str = "", source: str = "weekly_sellout") -> str:
+    """Capped weekly volume, 17-row shrinking centred mean and ratio, per series of ``keys``.
+
+    ``source`` is the table (or parenthesised query) of loads to resolve.
+    """
+    cte = CURRENT_SELLOUT_CTE.replace("FROM weekly_sellout", f"FROM {source}")
     return (
-        CURRENT_SELLOUT_CTE
+        cte
         + f""",
 vol AS (
   SELECT {keys}, yearweek,
@@ -73,10 +77,10 @@ detail AS (
     )
 
 
-def _index_sql(keys: str, where: str = "") -> str:
+def _index_sql(keys: str, where: str = "", source: str = "weekly_sellout") -> str:
     return (
         "WITH "
-        + _trend_detail_sql(keys, where)
+        + _trend_detail_sql(keys, where, source)
         + f"""
 SELECT {keys}, week, avg(volume) AS avg_volume, avg(ma) AS avg_ma, avg(ratio) AS avg_ratio
 FROM detail GROUP BY {keys}, week
@@ -200,6 +204,28 @@ def group_seasonal_index(
     return weekly_profile(detail, keys)
 
 
+CHANNEL_SEASONAL_INDEX_SQL = _index_sql(
+    "channel, product",
+    "AND channel IS NOT NULL",
+    "(SELECT s.*, a.channel FROM weekly_sellout s JOIN account_master a ON s.accountid = a.accountid) AS s",
+)
+
+
+def channel_seasonal_index(
+    spark: SparkSession, base: str, order: int = TREND_ORDER, upper: float = VOLUME_CAP
+) -> DataFrame:
+    """Seasonal index per sales channel of the selling account, product and week of year.
+
+    Current rows take the channel of their account; rows of unknown accounts
+    or accounts without a channel are left out.
+    """
+    accounts = read_table(spark, base, "account_master").select("accountid", "channel")
+    current = enrich(current_sellout(spark, base), accounts, "accountid", "accountid", ["channel"], how="inner")
+    current = current.where(F.col("channel").isNotNull())
+    keys = ("channel", "product")
+    return weekly_profile(sellout_trend_detail(current, keys, order, upper), keys)
+
+
 # --- moving averages -----------------------------------------------------------------
 
 MOVING_AVERAGE_ODD_SQL = (

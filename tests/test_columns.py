@@ -123,3 +123,13 @@ def test_latest_loads_keeps_latest_and_collapses_copies(spark):
         ("AC2", "201601"): ("A01", None),
     }
     assert latest_loads(df).columns == df.columns
+
+
+def test_iso_week_start(spark):
+    import datetime as dt
+
+    from sellwise.functions import iso_week_start
+
+    df = spark.createDataFrame([("201601",), ("201553",), ("200901",), ("201453",), ("2016-1",)], "p string")
+    got = [r[0] for r in df.select(iso_week_start("p")).collect()]
+    assert got == [dt.date(2016, 1, 4), dt.date(2015, 12, 28), dt.date(2008, 12, 29), None, None]
