@@ -12,19 +12,19 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for work files: ``spark.checkpoint.dir`` of the session.
 
     Jobs that write intermediate tables, streaming checkpoints or exported
     folders without an explicit path put them under this folder, so that
     every executor can read them and they survive the loss of an executor.
+    Without a checkpoint folder, the session's SQL warehouse folder (also
+    shared storage on a cluster) holds them under ``sellwise-work``.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sellwise-work"
     return path.rstrip("/")
 
 
