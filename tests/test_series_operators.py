@@ -61,6 +61,14 @@ def test_short_series_gives_no_trend(spark):
     assert trend_detail(series(spark, range(17)), KEYS).count() == 17
 
 
+def test_short_series_can_fail_the_job(spark):
+    with pytest.raises(Exception, match="shorter than 17"):
+        trend_detail(series(spark, range(16)), KEYS, on_short="raise").collect()
+    assert trend_detail(series(spark, range(17)), KEYS, on_short="raise").count() == 17
+    with pytest.raises(ValueError):
+        moving_average(series(spark, range(5)), KEYS, order=3, on_short="skip")
+
+
 def test_order_must_exceed_two(spark):
     with pytest.raises(ValueError):
         moving_average(series(spark, [1, 2, 3]), KEYS, order=2)
