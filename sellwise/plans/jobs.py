@@ -11,7 +11,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellwise.functions import VOLUME_CAP
 from sellwise.operators.forecast import regression_metrics, stack_measures, tree_rules
@@ -144,8 +143,3 @@ def load_group_extract(spark: SparkSession, base: str, loaded: str, quarantine:
 def publish_enriched_sales(spark: SparkSession, base: str, target: Connection, table: str = "ENRICHED_SALES") -> None:
     """Replace the enriched sales table in its declared upper-case schema."""
     write_jdbc(sellout.enriched_sales_export(spark, base), target, table)
-
-
-def count_rows(df: DataFrame) -> int:
-    """Row count of a result (one aggregate job)."""
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -21,8 +21,10 @@ from sellwise.functions import (
     week_of,
     year_of,
 )
+from sellwise.operators import filters
 from sellwise.operators.joins import enrich
 from sellwise.operators.loads import latest_loads
+from sellwise.operators.ordering import preview
 from sellwise.operators.projection import normalize_names, series_key
 from sellwise.operators.validation import with_reasons
 from sellwise.operators.volume import series_volume, weekly_totals
@@ -139,8 +141,7 @@ def select_series(
     products: tuple[str, ...] = ("PRODUCT1", "PRODUCT2"),
 ) -> DataFrame:
     """Raw rows of one region and a list of products, matched exactly."""
-    sales = read_sellout(spark, base)
-    return sales.where((F.col("regionid") == region) & F.col("product").isin(list(products)))
+    return filters.select_series(read_sellout(spark, base), regionid=region, product=list(products))
 
 
 KEEP_SUFFIX_SQL = f"""
@@ -150,8 +151,7 @@ SELECT {SELLOUT_COLUMNS} FROM weekly_sellout WHERE suffix(lower(item), '0')
 
 def keep_suffix(spark: SparkSession, base: str, suffix: str = "0") -> DataFrame:
     """Raw rows whose item code ends in ``suffix``, ignoring case."""
-    sales = read_sellout(spark, base)
-    return sales.where(F.lower(F.col("item")).endswith(suffix.lower()))
+    return filters.keep_suffix(read_sellout(spark, base), "item", suffix)
 
 
 YEAR_WEEK_COLUMNS_SQL = """
@@ -179,7 +179,7 @@ def year_week_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """Any ``n`` rows of the raw table (a bounded preview; which rows is not fixed)."""
-    return read_sellout(spark, base).limit(n)
+    return preview(read_sellout(spark, base), n)
 
 
 # --- refine and publish -------------------------------------------------------
@@ -221,11 +221,8 @@ def refine(
     week numbers (weeks 00 and 54 stay unless named), and only ``products``
     (all when None). The uplift is exact decimal arithmetic, then double.
     """
-    p = F.col("yearweek")
-    scope = is_yearweek(p) & (year_of(p) >= min_year) & ~week_of(p).isin(list(excluded_weeks))
-    if products is not None:
-        scope = scope & F.col("product").isin(list(products))
-    return current.where(scope).select(
+    scoped = filters.analysis_scope(current, min_year, excluded_weeks, products)
+    return scoped.select(
         "regionid",
         "product",
         "yearweek",
