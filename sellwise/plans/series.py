@@ -361,11 +361,40 @@ def series_stats_with_ratio(spark: SparkSession, base: str) -> DataFrame:
     return with_series_stats(_series_volume(spark, base), SERIES_KEYS, ddof=0, ratio=True)
 
 
+COLLECT_SERIES_VOLUMES_SQL = (
+    "WITH "
+    + SERIES_VOLUME_CTE
+    + """
+SELECT regionid, product, count(*) AS size,
+       list({'yearweek': yearweek, 'volume': volume} ORDER BY yearweek) AS members
+FROM vol GROUP BY regionid, product
+"""
+)
+
+
 def collect_series_volumes(spark: SparkSession, base: str) -> DataFrame:
     """One row per series with its size and its (yearweek, volume) list in week order."""
     return collect_series(_series_volume(spark, base), SERIES_KEYS, ["yearweek", "volume"])
 
 
+NESTED_SERIES_STATS_SQL = (
+    "WITH "
+    + SERIES_VOLUME_CTE
+    + """,
+annotated AS (
+  SELECT regionid, product, yearweek, volume,
+         avg(volume) OVER s AS average, stddev_pop(volume) OVER s AS stddev,
+         CASE WHEN avg(volume) OVER s = 0 THEN NULL ELSE volume / avg(volume) OVER s END AS ratio
+  FROM vol WINDOW s AS (PARTITION BY regionid, product)
+)
+SELECT regionid, product, count(*) AS size,
+       list({'yearweek': yearweek, 'volume': volume, 'average': average, 'stddev': stddev, 'ratio': ratio}
+            ORDER BY yearweek) AS members
+FROM annotated GROUP BY regionid, product
+"""
+)
+
+
 def nested_series_stats(spark: SparkSession, base: str) -> DataFrame:
     """One row per series with a nested, week-ordered list carrying the series statistics."""
     rows = with_series_stats(_series_volume(spark, base), SERIES_KEYS, ddof=0, ratio=True)

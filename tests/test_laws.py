@@ -90,3 +90,9 @@ def test_latest_loads_ignores_input_order(spark, loads, rnd):
     a = latest_loads(spark.createDataFrame(rows, SELLOUT))
     b = latest_loads(spark.createDataFrame(shuffled, SELLOUT).repartition(3))
     assert_same_frames(a, b)
+
+
+def test_preview_rows_come_from_the_table(spark, odd_dir):
+    preview = sellout.table_preview(spark, odd_dir)
+    assert preview.count() == 20
+    assert preview.exceptAll(read_sellout(spark, odd_dir)).count() == 0
