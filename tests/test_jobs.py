@@ -84,3 +84,20 @@ def test_cli_validate(spark, odd_dir, tmp_path):
 def test_cli_requires_a_command():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args([])
+
+
+def test_cli_seasonal_index_to_database(spark, small_dir, monkeypatch):
+    # A made-up password, passed the way the command expects: by environment variable name.
+    monkeypatch.setenv("SELLWISE_TEST_DB_PASSWORD", "not-a-real-password")
+    url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex[:8]};create=true"
+    args = cli.build_parser().parse_args(
+        [
+            "seasonal-index", "--input", small_dir, "--jdbc-url", url,
+            "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver",
+            "--jdbc-password-env", "SELLWISE_TEST_DB_PASSWORD", "--order", "17", "--cap", "700000",
+        ]
+    )
+    assert cli._connection(args).properties["password"] == "not-a-real-password"
+    cli.run(spark, args)
+    back = read_jdbc(spark, Connection(url, DERBY), "SEASONAL_INDEX")
+    assert_same_frames(back, series.seasonal_index(spark, small_dir))
