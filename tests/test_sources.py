@@ -128,3 +128,28 @@ def test_extract_quarantine_accounts_for_every_row(spark, odd_dir):
 def test_declared_schema_is_applied(spark, small_dir, fmt):
     sales = read_table(spark, small_dir, "weekly_sellout")
     assert dict(sales.dtypes)["qty"] == "decimal(18,2)"
+
+
+def test_csv_group_join_reads_csv_files(spark, tmp_path):
+    # Made-up extract and master files, with a repeated header line and padded, lower-case codes.
+    extract_file = tmp_path / "extract.csv"
+    extract_file.write_text(
+        "regionid,productgroup,yearweek,qty\n"
+        "A01,GROUP1,201601,12\n"
+        "regionid,productgroup,yearweek,qty\n"
+        "A02,group2,2016-07,N/A\n"
+        "A03,GROUP6,201602,\"1,200\"\n"
+        "A04,,201603,5\n"
+    )
+    master_file = tmp_path / "master.csv"
+    master_file.write_text("productid,productname\nGROUP1,Beverages\nGROUP2,Snacks\n")
+    out = extract.csv_group_join_files(spark, str(extract_file), str(master_file))
+    assert [f.dataType.simpleString() for f in out.schema] == ["string"] * 5
+    got = sorted((r.regionid, r.productgroup, r.qty, r.productname) for r in out.collect())
+    assert got == [
+        ("A01", "GROUP1", "12", "Beverages"),
+        ("A02", "group2", "N/A", None),
+        ("A03", "GROUP6", "1,200", None),
+        ("A04", None, "5", None),
+        ("regionid", "productgroup", "qty", None),
+    ]
