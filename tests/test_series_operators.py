@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sellwise.operators.seasonality import seasonal_index, trend_detail
-from sellwise.operators.smoothing import moving_average
+from sellwise.operators.smoothing import moving_average, with_position
 from sellwise.operators.stats import (
     collect_series,
     series_mean,
@@ -142,3 +142,10 @@ def test_input_order_does_not_change_index(spark):
     a = sorted(seasonal_index(df, KEYS).collect())
     b = sorted(seasonal_index(df.orderBy("volume", ascending=False).repartition(3), KEYS).collect())
     assert a == b
+
+
+def test_positions_follow_period_order(spark):
+    df = series(spark, [5, 3, 9, 1], start=201551).orderBy("volume")
+    rows = with_position(df, KEYS).orderBy("position").collect()
+    assert [r.position for r in rows] == [0, 1, 2, 3]
+    assert [r.yearweek for r in rows] == ["201551", "201552", "201601", "201602"]
