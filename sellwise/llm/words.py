@@ -8,11 +8,13 @@ work on UTF-8 bytes, so no text is decoded or split into Python strings.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 21
 # Longer words are hashed one by one: the multiplicative hash is weak only on very long inputs.
@@ -109,6 +111,18 @@ def hash_words(column: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Split batches into runs of rows with at most ``size`` bytes of text, or one longer row."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(lengths, dtype=np.int64), 0
+        while at < len(batch):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive word hashes, across text borders too."""
     count = max(0, len(words) - length + 1)
