@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join broadcasts to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table (in bytes) that a join broadcasts to every task.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,19 +44,24 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/sellwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """Approximate bytes of all rows: text and binary lengths plus 16 bytes a column.
 
-    Reads at most ``limit + 1`` rows, so the check stays cheap even when the
-    table turns out to be large.
+    One aggregate with partial results per partition; only its single row moves.
     """
-    return df.limit(limit + 1).count() <= limit
+    size = F.lit(16 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(F.col(f"`{name}`")))), F.lit(0))
+    return df.agg(F.sum(size.cast("long")).alias("size")).first()["size"] or 0
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be within ``limit``.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured size is within ``limit`` bytes.
 
     Larger inputs are returned unchanged, so Spark plans a shuffle join (and
     adaptive execution may still switch to a broadcast at run time).
     """
-    return F.broadcast(df) if rows_at_most(df, limit) else df
+    return F.broadcast(df) if size_in_bytes(df) <= limit else df
