@@ -17,14 +17,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that write intermediate tables, streaming checkpoints or exported
     folders without an explicit path put them under this folder, so that
     every executor can read them and they survive the loss of an executor.
-    Without a checkpoint folder, the session's SQL warehouse folder (also
-    shared storage on a cluster) holds them under ``sellwise-work``.
+    Without a checkpoint folder, the session's SQL warehouse folder holds them
+    under ``sellwise-work``. A local warehouse folder serves only a local
+    session: on a cluster, executors could not see each other's files, so this
+    raises an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sellwise-work"
+        on_cluster = not spark.sparkContext.master.startswith("local")
+        if on_cluster and path.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
     return path.rstrip("/")
 
 

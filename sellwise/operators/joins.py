@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellwise.config import BROADCAST_ROW_LIMIT, broadcast_if_small
+from sellwise.config import BROADCAST_BYTE_LIMIT, broadcast_if_small
 
 
 def enrich(
@@ -17,7 +17,7 @@ def enrich(
     right_on: str,
     columns: Sequence[str],
     how: str = "left",
-    broadcast_limit: int | None = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Add ``columns`` of ``dim`` to ``fact`` where ``fact[left_on] == dim[right_on]``.
 
@@ -25,8 +25,8 @@ def enrich(
     ``how`` is ``"left"`` (keep unmatched facts with NULLs) or ``"inner"``
     (drop them). A master listing a key twice yields one row per listing.
 
-    The master is broadcast when it is proven to hold at most
-    ``broadcast_limit`` rows (None disables broadcasting); otherwise Spark
+    The master is broadcast when it measures at most
+    ``broadcast_limit`` bytes (None disables broadcasting); otherwise Spark
     plans a shuffle join on the key.
     """
     if how not in ("left", "inner"):
