@@ -6,7 +6,7 @@ windows left are compared at full length, twice the run. Of all runs in a window
 the one with the smallest hash is looked at: equal windows choose the same run.
 
 Hashes travel as packed arrays, one row for each bucket of hashes and slice of the
-table. What a slice can decide by itself (runs that it holds twice, windows that it
+table, and what is found goes back the same way. What a slice can decide by itself (runs that it holds twice, windows that it
 holds earlier) travels once, however often it occurs.
 """
 
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from sellwise.llm.tables import read_documents
 from sellwise.llm.words import Words, hash_words, slices, window_hashes
 
 WINDOW = 20
-PACKET = "bucket int, row_keys binary, doc_ids binary, hashes binary, docs binary, starts binary, echoes binary, known_docs binary, known_starts binary"
+PACKET = "bucket int, slice long, row_keys binary, doc_ids binary, hashes binary, docs binary, starts binary, echoes binary, known_docs binary, known_starts binary"
+PLACES = "slice long, row_keys binary, docs binary, starts binary"
 SPANS = "row_key long, starts array<int>, counts array<int>"
 FIRST = -(1 << 63)  # a null doc_id comes before all others
 
@@ -73,7 +75,7 @@ def _packets(
 
 
 def _to_batch(rows: list[dict]) -> pa.RecordBatch:
-    types = {"int": pa.int32(), "binary": pa.binary()}
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     fields = [pa.field(*(n if i == 0 else types[n] for i, n in enumerate(c.split()))) for c in PACKET.split(", ")]
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema(fields))
 
@@ -116,6 +118,11 @@ def _seen_twice(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts[inverse] == 1, values[counts > 1]
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of a partition, each with a number of its own in the whole table."""
+    return enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32)
+
+
 def _ids(part: pa.RecordBatch) -> np.ndarray:
     return part["doc_id"].fill_null(FIRST).to_numpy()
 
@@ -128,7 +135,7 @@ def repeated_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for number, part in _numbered(batches):
             words = hash_words(part["text"])
             runs = window_hashes(words.hashes, window // 2)
             chosen = np.unique(_choose_runs(words, runs, window)[1])
@@ -138,7 +145,7 @@ def repeated_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
                 words, part["row_key"].to_numpy(), _ids(part), buckets, hashes[single] % np.uint64(buckets),
                 (hashes[single] >> np.uint64(32)).astype("<u4"), chosen[single], echoes, chosen[~single],
             )
-            yield _to_batch([r | {"doc_ids": b""} for r in rows])
+            yield _to_batch([r | {"slice": number, "doc_ids": b""} for r in rows])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = [row for batch in batches for row in batch.to_pylist()]
@@ -151,23 +158,36 @@ def repeated_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             docs = np.r_[_unpack(packet["docs"])[again], _unpack(packet["known_docs"])]
             starts = np.r_[_unpack(packet["starts"])[again], _unpack(packet["known_starts"])]
             if len(docs):
-                yield _spans(np.frombuffer(packet["row_keys"], "<i8"), docs, starts)
+                yield _places(packet, docs, starts)
 
-    return _gather(texts.mapInArrow(send, PACKET).groupBy("bucket").applyInArrow(count, SPANS))
+    return _gather(texts.mapInArrow(send, PACKET).groupBy("bucket").applyInArrow(count, PLACES))
 
 
-def _gather(spans: DataFrame) -> DataFrame:
-    """One row per text with all its spans."""
-    return spans.groupBy("row_key").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("counts")).alias("counts")
-    )
+def _places(packet: dict, docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """One packed row of places found for a slice."""
+    columns = [pa.array([packet["slice"]]), *(pa.array([x], pa.binary()) for x in (packet["row_keys"], _pack(docs), _pack(starts)))]
+    return pa.record_batch(columns, names=["slice", "row_keys", "docs", "starts"])
+
+
+def _gather(places: DataFrame) -> DataFrame:
+    """One row per text with all its spans, from the places found for each slice."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        keys = np.concatenate([np.frombuffer(r["row_keys"], "<i8")[_unpack(r["docs"])] for r in rows])
+        named, docs = np.unique(keys, return_inverse=True)
+        yield _spans(named, docs, np.concatenate([_unpack(r["starts"]) for r in rows]))
+
+    # Repeated rows can lie in two slices; their spans are equal, and one set of them is enough.
+    spans = places.groupBy("slice").applyInArrow(unite, SPANS)
+    return spans.groupBy("row_key").agg(F.max(F.struct("starts", "counts")).alias("spans")).select("row_key", "spans.*")
 
 
 def later_windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame:
     """Last level: by row_key, the windows whose words also start earlier in the corpus."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for number, part in _numbered(batches):
             words = hash_words(part["text"])
             runs = window_hashes(words.hashes, window // 2)
             starts, chosen = _choose_runs(words, runs, window)
@@ -181,7 +201,7 @@ def later_windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame
                 words, part["row_key"].to_numpy(), _ids(part), buckets, runs[chosen[~later]] % np.uint64(buckets),
                 hashes[~later], starts[~later], np.zeros(0, np.uint64), starts[later],
             )
-            yield _to_batch(list(rows))
+            yield _to_batch([r | {"slice": number} for r in rows])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = [row for batch in batches for row in batch.to_pylist()]
@@ -196,9 +216,9 @@ def later_windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame
             docs = np.r_[docs[mine], _unpack(packet["known_docs"])]
             starts = np.r_[starts[mine], _unpack(packet["known_starts"])]
             if len(docs):
-                yield _spans(np.frombuffer(packet["row_keys"], "<i8"), docs, starts)
+                yield _places(packet, docs, starts)
 
-    return _gather(candidates.mapInArrow(send, PACKET).groupBy("bucket").applyInArrow(compare, SPANS))
+    return _gather(candidates.mapInArrow(send, PACKET).groupBy("bucket").applyInArrow(compare, PLACES))
 
 
 def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
