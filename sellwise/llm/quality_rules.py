@@ -135,4 +135,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    return measure(documents).where(~base_failed() & (F.size(verdict()) == 0)).select("row.*")
+    good = ~base_failed() & (F.size(verdict()) == 0)
+    # The row number keeps the optimizer from copying all measures into the filter, once for each use.
+    once = F.monotonically_increasing_id() >= 0
+    return measure(documents).select("row", (good & once).alias("good")).where("good").select("row.*")
