@@ -29,6 +29,7 @@ SKETCH = 128
 # Minhashes of the sketch that must agree before a pair is compared in full: over five
 # standard deviations below what similarity 0.75 gives.
 SKETCH_MATCHES = 70
+SLICE_BYTES = 4 << 20
 CELL_DOCUMENTS = 20_000
 CELL_SHINGLES = 8_000_000
 
@@ -69,7 +70,7 @@ def describe(texts: DataFrame) -> DataFrame:
     """Per row of (row_key, doc_id, text): number of shingles, digest of their set, bands and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             hashes, offsets = shingle_sets(part["text"])
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
@@ -216,7 +217,7 @@ def confirmed_links(texts: DataFrame, nodes: DataFrame, families: DataFrame) ->
     wanted = texts.join(broadcast_if_small(members), "row_key").select("cell", "node", "text")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             hashes, offsets = shingle_sets(part["text"])
             sets = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
             yield pa.record_batch([part["cell"], part["node"], pa.array(sets, pa.binary())], names=["cell", "node", "shingles"])
