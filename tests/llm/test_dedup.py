@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sellwise.llm import exact_dedup, near_dedup, substring_dedup
 from sellwise.llm.components import connect
 
-from .conftest import words
+from made_up import words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

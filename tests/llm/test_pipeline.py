@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 
-from .conftest import SCHEMA, words
+from made_up import SCHEMA, words
 
 
 def prose(seed: int, count: int = 80) -> str:
