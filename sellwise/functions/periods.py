@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sellwise.functions.columns import as_column
 
 # A well-formed period: exactly six ASCII digits.
-YEARWEEK_PATTERN = r"^[0-9]{6}$"
+YEARWEEK_PATTERN = r"\A[0-9]{6}\z"
 
 
 def is_yearweek(period) -> Column:

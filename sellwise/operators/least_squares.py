@@ -66,8 +66,9 @@ def _solver(features: Sequence[str], by: Sequence[str]):
                 b[i] = r[f"xy_{i}"]
                 for j in range(i, k):
                     a[i, j] = a[j, i] = r[f"xx_{i}_{j}"]
-            # lstsq gives the minimum-norm solution when a is singular.
-            beta = np.linalg.lstsq(a, b, rcond=None)[0]
+            # lstsq gives the minimum-norm solution when a is singular; the cut-off allows
+            # for rounding in sums over many rows.
+            beta = np.linalg.lstsq(a, b, rcond=1e-11)[0]
             rows.append([r[c] for c in by] + [int(r["n"])] + list(beta))
         return pd.DataFrame(rows, columns=[*by, "n_train", *names])
 

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from sellwise.functions import strip_space
 
 # Quote with '"' and escape a quote by doubling it, so any text round-trips.
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
+# Nulls are written as \N and blank text as "", so the two stay apart; an empty field reads as null.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N"}
 
 
 def read_csv(
