@@ -68,6 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_jdbc(p)
     p.add_argument("--algorithm", choices=["tree", "linear", "forest"], default="tree")
     p.add_argument("--table", default="FORECAST_RESULT")
+    p.add_argument("--start", default="201501", help="first training week, YYYYWW")
+    p.add_argument("--cutoff", default="201630", help="last training week")
+    p.add_argument("--end", default="201652", help="last week to forecast")
 
     p = sub.add_parser("region-export", help="export region-named weekly volume to CSV and a database")
     p.add_argument("--input", required=True)
@@ -116,7 +119,9 @@ def run(spark: SparkSession, args) -> dict:
     elif cmd == "refine-sales":
         jobs.publish_refined_sales(spark, args.input, _connection(args), _connection(args, "second_jdbc"), args.table)
     elif cmd == "forecast":
-        return jobs.publish_forecast(spark, args.input, _connection(args), args.algorithm, args.table)
+        return jobs.publish_forecast(
+            spark, args.input, _connection(args), args.algorithm, args.table, args.start, args.end, args.cutoff
+        )
     elif cmd == "region-export":
         jobs.export_region_volume(spark, args.input, args.csv, _connection(args), args.table, args.single_file)
     elif cmd == "validate":

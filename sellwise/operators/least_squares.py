@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellwise.config import broadcast_if_small
+
 INTERCEPT = "intercept"
 
 
@@ -88,9 +90,7 @@ def solve_least_squares(
         + [T.StructField(f"coef_{f}", T.DoubleType()) for f in features]
     )
     solve = _solver(features, by)
-    if by:
-        return sums.groupBy(*by).applyInPandas(solve, schema)
-    # A global fit has a single row of sums.
+    # Each group is one row of sums, so a batch holds many small systems.
     return sums.mapInPandas(lambda it: (solve(p) for p in it if len(p)), schema)
 
 
@@ -119,16 +119,17 @@ def predict_least_squares(
     """Add ``out`` to ``df`` from the coefficients of each row's group.
 
     Rows of groups without a model are dropped; each row keeps its group's
-    ``n_train``. The coefficient table has
-    one row per group; adaptive execution sees its real size after the
-    solve and broadcasts it then, so no extra pass is spent measuring it.
+    ``n_train``. The coefficient table has one row per group. It is solved once
+    and cached to measure its size: a small one is broadcast, so ``df`` is not
+    shuffled on the group; a larger one falls back to a shuffle join.
     """
-    coef = coefficients
     keys = list(by)
-    if not keys:
+    if keys:
+        coef = broadcast_if_small(coefficients.persist())
+    else:
         # A global model: join every row to the single coefficient row by a constant key.
         keys = ["__model"]
-        coef = coef.withColumn("__model", F.lit(0))
+        coef = F.broadcast(coefficients.withColumn("__model", F.lit(0)))
         df = df.withColumn("__model", F.lit(0))
     joined = df.join(coef, keys, "inner")
     dropped = [INTERCEPT, *[f"coef_{f}" for f in features]]

@@ -87,12 +87,15 @@ def publish_forecast(
     target: Connection,
     algorithm: str = "tree",
     table: str = "FORECAST_RESULT",
+    start: str = forecast.START,
+    end: str = forecast.END,
+    cutoff: str = forecast.CUTOFF,
 ) -> dict:
     """Fit one global model, replace the long-form result table (upper-case names), report metrics.
 
     Returns ``{"rmse", "mae"}`` and, for trees and forests, ``"rules"``.
     """
-    scored, model = forecast.holdout_forecast(spark, base, algorithm)
+    scored, model = forecast.holdout_forecast(spark, base, algorithm, start, end, cutoff)
     scored = _persisted(scored)
     try:
         write_jdbc(normalize_names(stack_measures(scored), "upper"), target, table)
