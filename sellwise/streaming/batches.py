@@ -1,0 +1,111 @@
+"""Tables kept as numbered batch folders, with snapshots that stand for the older ones.
+
+Layout::
+
+    <folder>/batch_id=<n>/    what micro-batch n wrote
+    <folder>/_base/upto=<n>/  the table as of batch n
+    <folder>/_bases/          one row for every finished snapshot
+
+A reader starts from the newest finished snapshot and names only the batch folders after it,
+so a folder that a snapshot covers is neither listed nor read. Covered folders stay in
+place; deleting them is a retention decision for the table's owner.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch_id"
+BASE_FOLDER = "_base"
+BASES_FOLDER = "_bases"
+BASE_COLUMN = "upto"
+# What Spark reports for a folder that is absent or holds no data files yet.
+NO_DATA_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def numbers_above(number: int) -> list[str]:
+    """Path patterns that together match the decimal numbers above ``number``."""
+    digits = str(number)
+    same_length = [
+        f"{digits[:i]}[{int(d) + 1}-9]{'?' * (len(digits) - i - 1)}" for i, d in enumerate(digits) if d != "9"
+    ]
+    return [*same_length, "?" * (len(digits) + 1) + "*"]
+
+
+def batches_after(spark: SparkSession, folder: str, number: int | None = None) -> DataFrame | None:
+    """Rows of the batch folders above ``number`` (all when None) with ``batch_id``; None without any."""
+    wanted = "*" if number is None else "{" + ",".join(numbers_above(number)) + "}"
+    try:
+        return spark.read.option("basePath", folder).parquet(f"{folder}/{BATCH_COLUMN}={wanted}")
+    except AnalysisException as error:
+        if error.getCondition() not in NO_DATA_YET:
+            raise
+        return None
+
+
+def newest_base(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest batch id below ``before`` (any when None) with a finished snapshot, or None."""
+    try:
+        bases = spark.read.schema(f"{BASE_COLUMN} long").parquet(f"{folder}/{BASES_FOLDER}")
+    except AnalysisException as error:
+        if error.getCondition() not in NO_DATA_YET:
+            raise
+        return None
+    if before is not None:
+        bases = bases.where(F.col(BASE_COLUMN) < before)
+    return bases.agg(F.max(BASE_COLUMN)).first()[0]
+
+
+def read_rows(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest snapshot and the batches after it, below ``before`` (all when None).
+
+    Rows of a snapshot carry its number as ``batch_id``. None when nothing is stored yet.
+    """
+    base = newest_base(spark, folder, before)
+    later = batches_after(spark, folder, base)
+    if later is not None and before is not None:
+        later = later.where(F.col(BATCH_COLUMN) < before)
+    if base is None:
+        return later
+    snapshot = spark.read.parquet(f"{folder}/{BASE_FOLDER}/{BASE_COLUMN}={base}").withColumn(BATCH_COLUMN, F.lit(base))
+    return snapshot if later is None else snapshot.unionByName(later)
+
+
+def compact(
+    spark: SparkSession,
+    folder: str,
+    upto: int,
+    resolve: Callable[[DataFrame], DataFrame],
+    partitions: Sequence[str] = (),
+) -> None:
+    """Write the table as of batch ``upto`` as a snapshot; ``resolve`` reduces stored rows to the valid ones.
+
+    Batches up to ``upto`` must be complete. Readers use the snapshot once it is finished.
+    """
+    if newest_base(spark, folder, upto + 1) == upto:
+        return
+    rows = read_rows(spark, folder, before=upto + 1)
+    if rows is None:
+        return
+    target = f"{folder}/{BASE_FOLDER}/{BASE_COLUMN}={upto}"
+    resolve(rows).drop(BATCH_COLUMN).write.mode("overwrite").partitionBy(*partitions).parquet(target)
+    done = spark.range(1).select(F.lit(upto).cast("long").alias(BASE_COLUMN))
+    done.coalesce(1).write.mode("append").parquet(f"{folder}/{BASES_FOLDER}")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``; null matches null."""
+    named = wanted.select(*(F.col(k).alias(f"_wanted_{k}") for k in keys))
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys))
+    return rows.join(named, same, "left_semi")
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of ``keys``, the rows of the latest batch that wrote any."""
+    last = rows.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return matching(rows, last, [*keys, BATCH_COLUMN])
