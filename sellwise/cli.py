@@ -83,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--input", required=True)
     p.add_argument("--clean", required=True)
     p.add_argument("--quarantine", required=True)
+    p.add_argument("--repair", action="store_true", help="first repair letter case and stray spaces in codes")
 
     p = sub.add_parser("load-extract", help="load the product-group extract with quarantine")
     p.add_argument("--input", required=True)
@@ -125,7 +126,8 @@ def run(spark: SparkSession, args) -> dict:
     elif cmd == "region-export":
         jobs.export_region_volume(spark, args.input, args.csv, _connection(args), args.table, args.single_file)
     elif cmd == "validate":
-        jobs.validate_sellout(spark, args.input, args.clean, args.quarantine)
+        job = jobs.repair_sellout if args.repair else jobs.validate_sellout
+        job(spark, args.input, args.clean, args.quarantine)
     elif cmd == "load-extract":
         jobs.load_group_extract(spark, args.input, args.loaded, args.quarantine)
     elif cmd == "compact-log":

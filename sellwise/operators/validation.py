@@ -10,6 +10,7 @@ duplicates a row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +69,31 @@ def split_valid(validated: DataFrame, reasons: str = "reasons") -> tuple[DataFra
     valid = validated.where(F.size(reasons) == 0).drop(reasons)
     quarantined = validated.where(F.size(reasons) > 0)
     return valid, quarantined
+
+
+def _loose(code: str) -> Column:
+    """A code without outer spaces and with A-Z as a-z."""
+    return F.translate(F.trim(code), ascii_uppercase, ascii_lowercase)
+
+
+def _repair_code(failing: DataFrame, keys: DataFrame, column: str, rule: str) -> DataFrame:
+    """Replace codes that break ``rule`` by the one master key that equals them loosely, if just one does."""
+    key = keys.columns[0]
+    found = keys.groupBy(_loose(key).alias("_loose")).agg(F.min(key).alias("_key"), F.count_distinct(key).alias("_n"))
+    joined = failing.join(broadcast_if_small(found.where("_n = 1")), _loose(column) == F.col("_loose"), "left")
+    unknown = F.array_contains("raw_reasons", rule)
+    repaired = F.when(unknown, F.coalesce("_key", column)).otherwise(F.col(column))
+    return joined.withColumn(column, repaired).drop("_loose", "_key", "_n")
+
+
+def repair_codes(failing: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame:
+    """Repair letter case and outer spaces in the codes of quarantined rows, and judge them again.
+
+    The stored codes and reasons stay in ``raw_regionid``, ``raw_product``, ``raw_yearweek``
+    and ``raw_reasons``; ``reasons`` is empty where the repair made a row valid.
+    """
+    raw = {f"raw_{c}": F.col(c) for c in ("regionid", "product", "yearweek", "reasons")}
+    rows = failing.withColumns(raw).drop("reasons").withColumn("yearweek", F.trim("yearweek"))
+    rows = _repair_code(rows, regions, "regionid", "region_unknown")
+    rows = _repair_code(rows, products, "product", "product_unknown")
+    return with_reasons(rows, regions, products)

@@ -11,7 +11,9 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sellwise import schemas
 from sellwise.functions import VOLUME_CAP
 from sellwise.operators.forecast import regression_metrics, stack_measures, tree_rules
 from sellwise.operators.projection import normalize_names
@@ -137,6 +139,20 @@ def validate_sellout(spark: SparkSession, base: str, clean: str, quarantine: str
         checked.unpersist()
 
 
+def repair_sellout(spark: SparkSession, base: str, clean: str, quarantine: str) -> None:
+    """Like ``validate_sellout``, with repairable rows in ``clean`` too; a rerun replaces both folders."""
+    columns = schemas.SELLOUT.names
+    judged = _persisted(sellout.repaired_quarantine(spark, base))
+    try:
+        repaired = judged.where("size(reasons) = 0").select(*columns)
+        sellout.sellout_clean_rows(spark, base).unionByName(repaired).write.mode("overwrite").parquet(clean)
+        stored = {"regionid", "product", "yearweek", "reasons"}
+        raw = [F.col(f"raw_{c}").alias(c) if c in stored else F.col(c) for c in [*columns, "reasons"]]
+        judged.where("size(reasons) > 0").select(*raw).write.mode("overwrite").parquet(quarantine)
+    finally:
+        judged.unpersist()
+
+
 def load_group_extract(spark: SparkSession, base: str, loaded: str, quarantine: str) -> None:
     """Write the typed extract rows and the quarantined raw rows (with problems)."""
     extract.extract_csv_load(spark, base).write.mode("overwrite").parquet(loaded)

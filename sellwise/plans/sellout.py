@@ -26,7 +26,7 @@ from sellwise.operators.joins import enrich
 from sellwise.operators.loads import latest_loads
 from sellwise.operators.ordering import preview
 from sellwise.operators.projection import normalize_names, series_key
-from sellwise.operators.validation import with_reasons
+from sellwise.operators.validation import repair_codes, with_reasons
 from sellwise.operators.volume import series_volume, weekly_totals
 from sellwise.sources.tables import read_sellout, read_table
 
@@ -354,6 +354,48 @@ def sellout_validation(spark: SparkSession, base: str) -> DataFrame:
     return validated_sellout(spark, base).where(F.size("reasons") > 0)
 
 
+_LOOSE = "translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SELLOUT_QUARANTINE_REPAIR_SQL = f"""
+WITH quarantined AS ({SELLOUT_VALIDATION_SQL}),
+regions AS (
+  SELECT {_LOOSE.format("regionid")} AS loose, min(regionid) AS code FROM region_master
+  GROUP BY 1 HAVING count(DISTINCT regionid) = 1
+),
+products AS (
+  SELECT {_LOOSE.format("product_id")} AS loose, min(product_id) AS code FROM product_master
+  GROUP BY 1 HAVING count(DISTINCT product_id) = 1
+),
+repaired AS (
+  SELECT CASE WHEN list_contains(reasons, 'region_unknown') THEN r.code ELSE q.regionid END AS regionid,
+         accountid, productgroup,
+         CASE WHEN list_contains(reasons, 'product_unknown') THEN p.code ELSE q.product END AS product,
+         item, trim(q.yearweek, ' ') AS yearweek, qty, target, loaded_at,
+         q.regionid AS raw_regionid, q.product AS raw_product, q.yearweek AS raw_yearweek
+  FROM quarantined q
+  LEFT JOIN regions r ON r.loose = {_LOOSE.format("q.regionid")}
+  LEFT JOIN products p ON p.loose = {_LOOSE.format("q.product")}
+)
+SELECT * FROM repaired
+WHERE regionid IS NOT NULL AND product IS NOT NULL AND qty >= 0 AND regexp_full_match(yearweek, '[0-9]{{6}}')
+  AND (TRY_CAST(substr(yearweek, 5, 2) AS INT) BETWEEN 1 AND 52
+       OR (TRY_CAST(substr(yearweek, 5, 2) AS INT) = 53
+           AND weekofyear(make_date(TRY_CAST(substr(yearweek, 1, 4) AS INT), 12, 28)) = 53))
+"""
+
+
+def repaired_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every quarantined row after the repair of its codes, see ``repair_codes``."""
+    regions = read_table(spark, base, "region_master").select("regionid")
+    products = read_table(spark, base, "product_master").select("product_id")
+    return repair_codes(sellout_validation(spark, base), regions, products)
+
+
+def sellout_quarantine_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined rows that are valid once letter case and outer spaces of their codes are repaired."""
+    return repaired_quarantine(spark, base).where(F.size("reasons") == 0).drop("reasons", "raw_reasons")
+
+
 # --- sketches -----------------------------------------------------------------------
 
 APPROX_DISTINCT_ACCOUNTS_SQL = """

@@ -66,6 +66,18 @@ def test_validation_writes_clean_and_quarantine(spark, odd_dir, tmp_path):
     assert "reasons" not in c.columns
 
 
+def test_repaired_rows_move_to_the_clean_table_once(spark, odd_dir, tmp_path):
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        jobs.repair_sellout(spark, odd_dir, clean, quarantine)
+    moved = sellout.sellout_quarantine_repair(spark, odd_dir).count()
+    kept, failing = spark.read.parquet(clean), spark.read.parquet(quarantine)
+    assert kept.count() == sellout.sellout_clean_rows(spark, odd_dir).count() + moved
+    before = sellout.sellout_validation(spark, odd_dir)
+    assert failing.count() == before.count() - moved
+    assert failing.exceptAll(before).count() == 0
+
+
 def test_extract_load_with_quarantine(spark, odd_dir, tmp_path):
     loaded, quarantine = str(tmp_path / "loaded"), str(tmp_path / "quarantine")
     jobs.load_group_extract(spark, odd_dir, loaded, quarantine)
