@@ -110,6 +110,20 @@ def publish_forecast(
     return metrics
 
 
+def publish_demand_plan(
+    spark: SparkSession,
+    base: str,
+    target: Connection,
+    table: str = "DEMAND_PLAN",
+    start: str = forecast.START,
+    cutoff: str = "201652",
+    end: str = "201752",
+) -> None:
+    """Replace the demand plan table with the forecast of the weeks after ``cutoff``."""
+    plan = forecast.next_year_demand_plan(spark, base, start, cutoff, end)
+    write_jdbc(normalize_names(plan, "upper"), target, table)
+
+
 def export_region_volume(
     spark: SparkSession,
     base: str,

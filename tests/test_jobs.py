@@ -47,6 +47,18 @@ def test_forecast_published_with_metrics_and_rules(spark, small_dir):
     assert "If (feature" in metrics["rules"]
 
 
+def test_demand_plan_published(spark, small_dir):
+    db = derby("plan")
+    jobs.publish_demand_plan(spark, small_dir, db)
+    plan = read_jdbc(spark, db, "DEMAND_PLAN").toPandas()
+    coming = spark.read.parquet(f"{small_dir}/demand_weekly.parquet").where("yearweek > '201652' AND yearweek <= '201752'")
+    assert len(plan) == coming.select("regionid", "item", "yearweek").distinct().count() > 0
+    assert plan.MODEL.nunique() == 1
+    known = plan.dropna(subset=["QTY", "FORECAST"])
+    mean = spark.read.parquet(f"{small_dir}/demand_weekly.parquet").where("yearweek BETWEEN '201501' AND '201652'").agg({"qty": "avg"}).first()[0]
+    assert ((known.FORECAST - known.QTY) ** 2).mean() < ((mean - known.QTY) ** 2).mean()
+
+
 def test_region_export_csv_and_table(spark, small_dir, tmp_path):
     db = derby("export")
     folder = str(tmp_path / "region_volume")
