@@ -2,12 +2,14 @@
 
 Minimax contiguous partition: the groups stand in a fixed order, every shard takes
 a contiguous run of them, and the largest shard is as small as possible. The
-smallest capacity is found by binary search with a greedy fill as the test.
+smallest capacity is found by binary search with a greedy fill as the test. The
+cuts are then moved until neighbouring shards are as equal as the groups allow.
+Groups larger than an equal share take no part in this: each has a shard alone.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from sellwise.llm.tables import materialize, read_documents
 # Cells that one pass splits the order into, at most; this bounds what reaches the driver.
 CELLS = 1 << 15
 KEY_BITS = 62
+# Times that every cut is moved, at most; with dozens of shards the cuts come to rest earlier.
+LEVELLINGS = 2000
 
 
 def fill(ends: list[int], capacity: int, parts: int) -> list[int] | None:
@@ -49,6 +53,26 @@ def smallest_capacity(ends: list[int], parts: int) -> int:
     return low
 
 
+def level(ends: list[int], cuts: list[int], parts: int) -> list[int]:
+    """Move greedy ``cuts`` to make ``parts`` shards of similar size; the largest does not grow.
+
+    Every cut goes to the place nearest to the middle between its neighbours, again and again.
+    """
+    cuts = cuts + [len(ends) - 1] * (parts - len(cuts))
+    for _ in range(LEVELLINGS):
+        before = list(cuts)
+        for i in range(parts - 1):
+            start = ends[cuts[i - 1]] if i else 0
+            twice = start + ends[cuts[i + 1]]
+            at = bisect_left(ends, -(-twice // 2))
+            at = min((j for j in (at - 1, at) if j >= 0), key=lambda j: abs(2 * ends[j] - twice))
+            if abs(2 * ends[at] - twice) < abs(2 * ends[cuts[i]] - twice):
+                cuts[i] = at
+        if cuts == before:
+            break
+    return cuts
+
+
 def _reach(ends: list[int], whole: list[bool], low: int, high: int, parts: int) -> set[int]:
     """Cells in which a cut can fall for any capacity from ``low`` to ``high``."""
     inside, first, last = set(), 0, 0
@@ -93,7 +117,7 @@ def cut_keys(groups: DataFrame, parts: int) -> list[int]:
         low = max(-(-total // parts), largest)
         open_cells = {order[i] for i in _reach(ends, whole, low, high, parts)} if low < high else set()
         if not open_cells:
-            cuts = fill(ends, high, parts)
+            cuts = level(ends, fill(ends, high, parts), parts)
             return [order[i][0] + (1 << order[i][1]) - 1 for i in cuts[:-1]]
         cells = dict.fromkeys(open_cells)
 
@@ -115,18 +139,36 @@ def _cell_sizes(groups: DataFrame, cells: list[tuple[int, int]], bits: int) -> d
     return out
 
 
+def oversized_keys(groups: DataFrame, parts: int) -> list[int]:
+    """Keys of the groups larger than an equal share of what the groups before them leave, largest first.
+
+    There are fewer than ``parts`` of them.
+    """
+    rest = groups.agg(F.sum("size")).first()[0] or 0
+    keys = []
+    for key, size in groups.select("key", "size").orderBy(F.desc("size"), "key").limit(parts).collect():
+        if size * (parts - len(keys)) <= rest:
+            break
+        keys.append(key)
+        rest -= size
+    return keys
+
+
 def assign_shards(rows: DataFrame, parts: int, key: Column, size: Column) -> DataFrame:
     """Add ``shard`` (0 to parts - 1) to every row; rows with an equal ``key`` stay together.
 
     ``key`` is a non-negative long below 2**62 and also the order of the groups;
-    ``size`` is not negative. The largest shard is as small as this order allows. A
-    group larger than an equal share fills a shard alone. An empty table stays empty.
+    ``size`` is not negative. A group larger than an equal share has one of the last
+    shards alone. The other groups share the shards that are left, the largest of which
+    is as small as this order allows. An empty table stays empty.
     """
-    groups = rows.groupBy(key.alias("key")).agg(F.sum(size).alias("size"))
-    cuts = cut_keys(materialize(groups, "shard-groups"), parts)
+    groups = materialize(rows.groupBy(key.alias("key")).agg(F.sum(size).alias("size")), "shard-groups")
+    alone = oversized_keys(groups, parts)
     shard = F.lit(0)
-    for last in cuts:
+    for last in cut_keys(groups.where(~F.col("key").isin(alone)), parts - len(alone)):
         shard = shard + (key > F.lit(last)).cast("int")
+    for i, own in enumerate(alone, start=1):
+        shard = F.when(key == F.lit(own), parts - i).otherwise(shard)
     return rows.withColumn("shard", shard)
 
 

@@ -81,6 +81,17 @@ def test_refined_cells_find_the_least_maximum(spark, monkeypatch):
         assert len(shards) == 5 and max(r[1] for r in shards) == sharding.smallest_capacity(ends, 5)
 
 
+def test_large_groups_leave_the_other_shards_equal(spark):
+    # Sizes of three groups: far above an equal share, above it once the first is set apart, and just below it.
+    large = {100: 50_000, 2000: 5_000, 3000: 1_900}
+    rows = spark.createDataFrame([(k, large.get(k, 10)) for k in range(4000)], "k long, s long").repartition(3)
+    placed = sharding.assign_shards(rows, 24, F.col("k") * (1 << 49), F.col("s"))
+    found = {r["shard"]: (r["n"], r["s"]) for r in placed.groupBy("shard").agg(F.count("*").alias("n"), F.sum("s").alias("s")).collect()}
+    assert set(found) == set(range(24)) and found[23] == (1, 50_000) and found[22] == (1, 5_000)
+    others = [found[i][1] for i in range(22)]
+    assert max(others) < 1.1 * sum(others) / 22 and min(others) > 0.8 * sum(others) / 22
+
+
 def test_equal_texts_share_a_shard(spark, tmp_path, odd_documents, odd_rows, no_documents):
     odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
     found = sharding.shard_documents(spark, str(tmp_path), shards=3).collect()
