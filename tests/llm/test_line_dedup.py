@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,16 +13,18 @@ from sellwise.llm import line_dedup
 from made_up import words
 
 
-def expected(rows: list, run: int) -> dict:
+def expected(rows: list, run: int, run_words: int = 20) -> dict:
     """(lines, removed lines, text left) by doc_id, looking at every run of lines in turn."""
     seen, out = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         lines, gone = text.split("\n") if text else [], set()
-        for i in range(len(lines) - run + 1):
-            found = tuple(lines[i : i + run])
-            if found in seen:
-                gone.update(range(i, i + run))
-            seen.add(found)
+        words = [len(re.findall(r"[^\x20\x09-\x0D]+", line)) for line in lines]
+        for i in range(len(lines)):
+            for length in range(1, min(run, len(lines) - i) + 1):
+                found = tuple(lines[i : i + length])
+                if found in seen and (length == run or sum(words[i : i + length]) >= run_words):
+                    gone.update(range(i, i + length))
+                seen.add(found)
         left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         out[doc_id] = (len(lines), len(gone), left if gone else text)
     return out
@@ -45,6 +48,14 @@ def test_line_runs(spark, line_rows, run):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected(line_rows, run)
 
 
+def test_long_passages_of_few_lines(spark):
+    one, two, short = words(90, 20), words(91, 12) + "\n" + words(92, 8), words(93, 10) + "\n" + words(94, 9)
+    rows = [(1, one), (2, two), (3, short), (4, one), (5, f"new\n{two}\nend"), (6, short), (7, f"{one}\n{one} more")]
+    found = line_dedup.remove_line_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = {r[0]: r[1] for r in found.select("document.doc_id", "kept_text").collect()}
+    assert left == dict(rows) | {4: "", 5: "new\nend", 7: f"{one} more"}
+
+
 def test_repeated_rows_clashing_names_and_empty_table(spark, no_documents):
     text = "one\ntwo\nthree\nfour"
     table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
