@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellwise.config import broadcast_if_small
+from sellwise.llm.single_rows import keep_one_each, row_key
 from sellwise.llm.tables import materialize, read_documents
 
 REMAINDERS_PER_BLOCK = 1 << 20
@@ -29,8 +30,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [(xxhash.xxh3_64_intdigest(t), hashlib.sha256(t).hexdigest()) for t in texts]
         prints = np.array([p for p, _ in pairs], dtype=np.uint64).view(np.int64)
         yield pa.record_batch(
-            [batch["doc_id"], pa.array(prints), pa.array([h for _, h in pairs], pa.string())],
-            names=["doc_id", "fingerprint", "text_sha256"],
+            [batch["row_key"], batch["doc_id"], pa.array(prints), pa.array([h for _, h in pairs], pa.string())],
+            names=["row_key", "doc_id", "fingerprint", "text_sha256"],
         )
 
 
@@ -91,9 +92,9 @@ def repeated_fingerprints(filters: DataFrame, quotient_bits: int) -> DataFrame:
 
 
 def digest_texts(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id, fingerprint, and the SHA-256 of the text with A-Z lower-cased."""
-    return documents.select("doc_id", "text").mapInArrow(
-        _digest, "doc_id long, fingerprint long, text_sha256 string"
+    """Per row: row_key, doc_id, fingerprint, and the SHA-256 of the text with A-Z lower-cased."""
+    return documents.select(row_key().alias("row_key"), "doc_id", "text").mapInArrow(
+        _digest, "row_key long, doc_id long, fingerprint long, text_sha256 string"
     )
 
 
@@ -132,6 +133,11 @@ def find_copies(documents: DataFrame) -> DataFrame:
     doc_id share its decision; a row without doc_id stays only if no copy has one.
     Columns other than doc_id and text are not read.
     """
+    return _judge_rows(documents).drop("row_key")
+
+
+def _judge_rows(documents: DataFrame) -> DataFrame:
+    """The columns of find_copies, and row_key."""
     digests = materialize(digest_texts(documents), "digests")
     bits = max(0, (digests.count() // REMAINDERS_PER_BLOCK).bit_length())
     repeated = materialize(
@@ -140,6 +146,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
     groups = materialize(compare_bytes(documents, repeated), "copies")
     copied = F.col("group_size") > 1
     return digests.join(broadcast_if_small(groups), "text_sha256", "left").select(
+        "row_key",
         "doc_id",
         F.when(copied, F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.when(copied, F.col("group_size")).otherwise(1).cast("long").alias("group_size"),
@@ -154,10 +161,5 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without their exact copies, columns unchanged."""
-    dropped = find_copies(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return documents.join(
-        broadcast_if_small(materialize(dropped.distinct(), "dropped")),
-        F.col("doc_id").eqNullSafe(F.col("_dropped")),
-        "left_anti",
-    )
+    """One document of each group of equal texts, columns unchanged."""
+    return keep_one_each(documents, _judge_rows(documents).withColumnRenamed("text_sha256", "copies"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sellwise.config import broadcast_if_small
 from sellwise.llm.components import connect
+from sellwise.llm.single_rows import keep_one_each, row_key
 from sellwise.llm.tables import materialize, read_documents
 from sellwise.llm.words import hash_words, mix, slices, window_hashes
 
@@ -247,7 +248,12 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     its decision, and a row without doc_id stays only if no document it is linked with has
     one. Columns other than doc_id and text are not read.
     """
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    return _judge_rows(documents).drop("row_key", "root")
+
+
+def _judge_rows(documents: DataFrame) -> DataFrame:
+    """The columns of find_near_copies, row_key, and ``root``, which names the linked group (null without shingles)."""
+    texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
     described = materialize(describe(texts), "described")
     # Documents with equal sets are one node, so a large group of copies is compared once.
     nodes = materialize(
@@ -264,10 +270,10 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
         "node", "least_id", F.coalesce("root", "node").alias("root")
     )
     least = roots.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    components = roots.join(least, "root").select("node", "component_id")
+    components = roots.join(least, "root").select("node", "root", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return described.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    return described.select("row_key", "doc_id", "n_shingles", "node").join(components, "node", "left").select(
+        "row_key", "root", "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
@@ -277,10 +283,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, columns unchanged."""
-    dropped = find_near_copies(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return documents.join(
-        broadcast_if_small(materialize(dropped.distinct(), "dropped")),
-        F.col("doc_id").eqNullSafe(F.col("_dropped")),
-        "left_anti",
-    )
+    """One document of each group of near copies, columns unchanged.
+
+    Documents without shingles are no copies of each other, unless equal in doc_id and text.
+    """
+    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "row_key"))
+    return keep_one_each(documents, _judge_rows(documents).withColumn("copies", F.struct("root", alone.alias("alone"))))

@@ -132,6 +132,20 @@ def test_repeated_rows_do_not_remove_each_other(spark):
     assert sorted((r["doc_id"], r["n_removed"]) for r in found.collect()) == [(1, 0), (1, 0), (2, 40)]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_copies])
+def test_copies_go_by_row(spark, drop):
+    text = [words(60 + i, 30) for i in range(7)]
+    rows = [
+        (1, text[0]), (None, text[0]), (None, text[1]), (None, text[2]), (None, text[2].upper()),
+        (2, text[3]), (3, text[3]), (2, text[4]), (3, text[5]), (4, text[6]), (4, text[6]), (5, None), (5, None),
+    ]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = sorted((r["text"] or "").lower() for r in left)
+    assert found == sorted([*text, ""])
+    ids = {(r["text"] or "").lower(): r["doc_id"] for r in left}
+    assert [ids[t] for t in text] == [1, None, None, 3 if drop is exact_dedup.drop_copies else 2, 2, 3, 4]
+
+
 def test_empty_table(no_documents):
     for operator in (
         exact_dedup.find_copies, exact_dedup.drop_copies, near_dedup.find_near_copies, near_dedup.drop_near_copies,
