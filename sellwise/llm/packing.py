@@ -3,8 +3,9 @@
 The lengths' histogram defines a configuration linear program: choose how often to
 use each pattern (a multiset of lengths that fits a sequence) so that all pieces are
 covered by the fewest patterns. Multiplicative weights solve it, with a knapsack
-dynamic program that prices the best pattern under the current weights. Rounding down
-leaves a rest, which goes by best fit in decreasing order.
+dynamic program that prices the best pattern under the current weights. The rounds are
+limited and reach mostly short lengths when there are many. What they leave, and what
+rounding down leaves, goes by best fit in decreasing order.
 """
 
 from __future__ import annotations
@@ -56,7 +57,10 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list
 
 
 def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
-    """Fractional number of sequences by pattern that covers ``counts[length]`` pieces of each length."""
+    """Fractional number of sequences by pattern, towards ``counts[length]`` pieces of each length.
+
+    With more lengths than ``rounds`` reach, some stay uncovered.
+    """
     lengths = np.flatnonzero(counts)
     demand = counts[lengths].astype(float)
     weights = np.ones(len(lengths))
