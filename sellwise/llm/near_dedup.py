@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sellwise.config import broadcast_if_small
 from sellwise.llm.components import connect
 from sellwise.llm.single_rows import keep_one_each, row_key
-from sellwise.llm.tables import materialize, read_documents
+from sellwise.llm.tables import frugal, materialize, read_documents
 from sellwise.llm.words import hash_words, mix, slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -32,7 +32,7 @@ SKETCH = 128
 SKETCH_MATCHES = 70
 SLICE_BYTES = 4 << 20
 CELL_DOCUMENTS = 20_000
-CELL_SHINGLES = 8_000_000
+CELL_SHINGLES = 3_000_000
 
 SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64))
 
@@ -96,7 +96,7 @@ def describe(texts: DataFrame) -> DataFrame:
             )
 
     return texts.mapInArrow(
-        run, "row_key long, doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"
+        frugal(run), "row_key long, doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"
     )
 
 
@@ -157,7 +157,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
         yield _named(names, links)
 
     cells = _cells(larger, "table_key", F.ceil(F.col("bucket_size") / CELL_DOCUMENTS))
-    found = cells.select("cell", "node", "sketch").groupBy("cell").applyInArrow(link, "node binary, other binary")
+    found = cells.select("cell", "node", "sketch").groupBy("cell").applyInArrow(frugal(link), "node binary, other binary")
     return pairs.select("node", "other").union(found)
 
 
@@ -232,9 +232,9 @@ def confirmed_links(texts: DataFrame, nodes: DataFrame, families: DataFrame) ->
 
     cell = wanted.schema["cell"].dataType.simpleString()
     return (
-        wanted.mapInArrow(full_sets, f"cell {cell}, node binary, shingles binary")
+        wanted.mapInArrow(frugal(full_sets), f"cell {cell}, node binary, shingles binary")
         .groupBy("cell")
-        .applyInArrow(confirm, "node binary, other binary")
+        .applyInArrow(frugal(confirm), "node binary, other binary")
     )
 
 
