@@ -56,10 +56,10 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return table(MULTIPLIER), table(INVERSE)
 
 
-@lru_cache(maxsize=2)
-def _byte_values(fold_case: bool) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _byte_values(fold_case: bool, between: bytes) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-    values[SPACES] = 0
+    values[np.frombuffer(between, dtype=bool)] = 0
     if fold_case:
         values[65:91] = values[97:123]
     return values
@@ -76,10 +76,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash every word of a string column; ``fold_case`` treats A-Z as a-z."""
+def hash_words(column: pa.Array, fold_case: bool = False, between: np.ndarray = SPACES) -> Words:
+    """Find and hash every word of a string column; ``fold_case`` treats A-Z as a-z.
+
+    ``between`` marks the byte values that separate words.
+    """
     data, bounds = text_bytes(column)
-    inside = ~SPACES[data]
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = bounds[:-1][np.diff(bounds) > 0]
@@ -91,7 +94,7 @@ def hash_words(column: pa.Array, fold_case: bool = False) -> Words:
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     hashes = np.zeros(len(starts), dtype=np.uint64)
     powers, inverses = _powers()
-    values = _byte_values(fold_case)
+    values = _byte_values(fold_case, between.tobytes())
     at = 0
     while at < len(starts):
         base = starts[at]
