@@ -49,6 +49,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/sellwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared work folder and read back.
+
+    For tables that several steps read: nothing is computed twice, no executor has to keep
+    them in memory, and the loss of one costs only its own tasks.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """Approximate bytes of all rows: text and binary lengths plus 16 bytes a column.
 
