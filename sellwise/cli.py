@@ -23,6 +23,14 @@ from pyspark.sql import SparkSession
 from sellwise.sources.jdbc import Connection
 
 
+# Commands that compute one result and replace one table with it.
+PUBLISHED = {
+    "refine-sales-week52": "publish_refined_sales_week52",
+    "item-seasonal-index": "publish_item_seasonal_index",
+    "enriched-sales": "publish_enriched_sales",
+}
+
+
 def _connection(args, prefix: str = "jdbc") -> Connection:
     props = {}
     user = getattr(args, f"{prefix}_user")
@@ -62,6 +70,40 @@ def build_parser() -> argparse.ArgumentParser:
     _add_jdbc(p, "jdbc")
     _add_jdbc(p, "second_jdbc")
     p.add_argument("--table", default="REFINED_SALES")
+    p.add_argument("--factor", type=float, default=1.2, help="uplift of the quantities")
+    p.add_argument("--min-year", type=int, default=2016)
+    p.add_argument("--drop-weeks", type=int, nargs="*", default=[53], help="week numbers to leave out")
+    p.add_argument("--products", nargs="*", default=["PRODUCT1", "PRODUCT2"], help="none named: all products")
+
+    for name, text, table in (
+        ("refine-sales-week52", "publish uplifted sales without week 52, in lower-case names", "refined_sales"),
+        ("item-seasonal-index", "replace the seasonal index of every account and item", "ITEM_SEASONAL_INDEX"),
+        ("enriched-sales", "replace the weekly sales with product names", "ENRICHED_SALES"),
+    ):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--input", required=True)
+        _add_jdbc(p)
+        p.add_argument("--table", default=table)
+
+    p = sub.add_parser("demand-plan", help="replace the demand plan for the weeks after a cutoff")
+    p.add_argument("--input", required=True, help="folder holding demand_weekly.parquet")
+    _add_jdbc(p)
+    p.add_argument("--table", default="DEMAND_PLAN")
+    p.add_argument("--start", default="201501", help="first training week, YYYYWW")
+    p.add_argument("--cutoff", default="201652", help="last training week")
+    p.add_argument("--end", default="201752", help="last week to plan")
+
+    p = sub.add_parser("copy-table", help="copy a table unchanged to another database")
+    _add_jdbc(p, "jdbc")
+    _add_jdbc(p, "second_jdbc")
+    p.add_argument("--table", required=True)
+    p.add_argument("--new-name")
+    p.add_argument("--key", help="text column by whose ranges the table is read in parallel")
+    p.add_argument("--connections", type=int, default=16)
+
+    p = sub.add_parser("text-to-csv", help="rewrite text files as one-column CSV without blank lines")
+    p.add_argument("--input", required=True, help="text file or folder")
+    p.add_argument("--csv", required=True, help="folder to replace")
 
     p = sub.add_parser("forecast", help="fit a demand model and publish holdout forecasts")
     p.add_argument("--input", required=True, help="folder holding demand_weekly.parquet")
@@ -118,7 +160,19 @@ def run(spark: SparkSession, args) -> dict:
             spark, args.input, _connection(args), args.table, args.detail_table, args.order, args.cap
         )
     elif cmd == "refine-sales":
-        jobs.publish_refined_sales(spark, args.input, _connection(args), _connection(args, "second_jdbc"), args.table)
+        jobs.publish_refined_sales(
+            spark, args.input, _connection(args), _connection(args, "second_jdbc"), args.table,
+            args.factor, args.min_year, args.drop_weeks, args.products or None,
+        )
+    elif cmd in PUBLISHED:
+        getattr(jobs, PUBLISHED[cmd])(spark, args.input, _connection(args), args.table)
+    elif cmd == "demand-plan":
+        jobs.publish_demand_plan(spark, args.input, _connection(args), args.table, args.start, args.cutoff, args.end)
+    elif cmd == "copy-table":
+        target = _connection(args, "second_jdbc")
+        jobs.copy_between_databases(spark, _connection(args), target, args.table, args.new_name, args.key, args.connections)
+    elif cmd == "text-to-csv":
+        jobs.convert_text(spark, args.input, args.csv)
     elif cmd == "forecast":
         return jobs.publish_forecast(
             spark, args.input, _connection(args), args.algorithm, args.table, args.start, args.end, args.cutoff

@@ -54,11 +54,9 @@ def analysis_scope(
     period: str = "yearweek",
     product: str = "product",
 ) -> DataFrame:
-    """One predicate: well-formed periods from ``min_year``, without ``excluded_weeks``, only ``products``."""
-    cond = is_yearweek(period) & (year_of(period) >= min_year) & ~week_of(period).isin(list(excluded_weeks))
-    if products is not None:
-        cond = cond & F.col(product).isin(list(products))
-    return df.where(cond)
+    """Well-formed periods from ``min_year``, without ``excluded_weeks``, only ``products``."""
+    scoped = exclude_weeks(since_year(df, min_year, period), excluded_weeks, period)
+    return scoped if products is None else keep_values(scoped, product, products)
 
 
 def keep_suffix(df: DataFrame, column: str, suffix: str = "0") -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellwise.functions import is_yearweek, week_of
+from sellwise.functions import is_yearweek
+from sellwise.operators.filters import drop_extra_weeks
 
 # A series in the seasonality model: one region and product.
 SERIES_KEYS = ("regionid", "product")
@@ -51,7 +52,6 @@ def series_volume(
     Plan: map-side partial sums, then one exchange on ``keys`` + period, so a
     hot series is spread over tasks by week.
     """
-    rows = current.where(is_yearweek(period) & F.col(value).isNotNull())
-    if max_week is not None:
-        rows = rows.where(week_of(period) <= F.lit(max_week))
+    rows = current.where(is_yearweek(period)) if max_week is None else drop_extra_weeks(current, period, max_week)
+    rows = rows.where(F.col(value).isNotNull())
     return rows.groupBy(*keys, period).agg(F.sum(value).cast("double").alias(out))

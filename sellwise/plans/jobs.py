@@ -8,6 +8,7 @@ written twice are persisted once (memory and disk) and released after.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from sellwise.operators.forecast import regression_metrics, stack_measures, tree
 from sellwise.operators.projection import normalize_names
 from sellwise.operators.validation import split_valid
 from sellwise.plans import extract, forecast, sellout, series
-from sellwise.sources.files import write_csv
-from sellwise.sources.jdbc import Connection, write_jdbc
+from sellwise.sources.files import read_text, text_to_csv, write_csv
+from sellwise.sources.jdbc import MAX_CONNECTIONS, Connection, copy_table, key_boundaries, range_predicates, read_jdbc, write_jdbc
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +67,17 @@ def publish_refined_sales(
     first: Connection,
     second: Connection,
     table: str = "REFINED_SALES",
+    factor: float = 1.2,
+    min_year: int = 2016,
+    excluded_weeks: Sequence[int] = (53,),
+    products: Sequence[str] | None = ("PRODUCT1", "PRODUCT2"),
 ) -> None:
-    """Replace the refined sales in two databases: upper-case names in the first, lower-case in the second."""
-    refined = _persisted(sellout.refine(sellout.current_sellout(spark, base)))
+    """Replace the refined sales in two databases: upper-case names in the first, lower-case in the second.
+
+    The scope and the uplift are those of ``sellout.refine``; no ``products`` means all.
+    """
+    current = sellout.current_sellout(spark, base)
+    refined = _persisted(sellout.refine(current, factor, min_year, tuple(excluded_weeks), products))
     try:
         write_jdbc(normalize_names(refined, "upper"), first, table.upper())
         write_jdbc(normalize_names(refined, "lower"), second, table.lower())
@@ -143,14 +152,13 @@ def export_region_volume(
 
 
 def validate_sellout(spark: SparkSession, base: str, clean: str, quarantine: str) -> None:
-    """Write valid raw rows to the ``clean`` folder and failing rows with reasons to ``quarantine``."""
-    checked = _persisted(sellout.validated_sellout(spark, base))
-    try:
-        valid, failing = split_valid(checked)
-        valid.write.mode("overwrite").parquet(clean)
-        failing.write.mode("overwrite").parquet(quarantine)
-    finally:
-        checked.unpersist()
+    """Write valid raw rows to the ``clean`` folder and failing rows with reasons to ``quarantine``.
+
+    The checks are cheap, so the table is read twice rather than kept.
+    """
+    valid, failing = split_valid(sellout.validated_sellout(spark, base))
+    valid.write.mode("overwrite").parquet(clean)
+    failing.write.mode("overwrite").parquet(quarantine)
 
 
 def repair_sellout(spark: SparkSession, base: str, clean: str, quarantine: str) -> None:
@@ -176,3 +184,27 @@ def load_group_extract(spark: SparkSession, base: str, loaded: str, quarantine:
 def publish_enriched_sales(spark: SparkSession, base: str, target: Connection, table: str = "ENRICHED_SALES") -> None:
     """Replace the enriched sales table in its declared upper-case schema."""
     write_jdbc(sellout.enriched_sales_export(spark, base), target, table)
+
+
+def copy_between_databases(
+    spark: SparkSession,
+    source: Connection,
+    target: Connection,
+    table: str,
+    new_name: str | None = None,
+    key: str | None = None,
+    connections: int = MAX_CONNECTIONS,
+) -> None:
+    """Copy a table unchanged to another database, replacing it there, under its own or a new name.
+
+    With ``key``, a text column of the table, ranges of its values are read in parallel.
+    """
+    predicates = None
+    if key:
+        predicates = range_predicates(key, key_boundaries(read_jdbc(spark, source, table), key, connections))
+    copy_table(spark, source, target, table, new_name, predicates=predicates)
+
+
+def convert_text(spark: SparkSession, path: str, folder: str) -> None:
+    """Rewrite text files as a headerless one-column CSV folder without blank lines, replacing it."""
+    text_to_csv(read_text(spark, path), folder)

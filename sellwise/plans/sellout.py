@@ -11,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellwise import schemas
 from sellwise.functions import (
     is_iso_week,
     is_yearweek,
     iso_week_start,
     safe_ratio,
     scale_exact,
-    week_label,
-    week_of,
-    year_of,
 )
 from sellwise.operators import filters
+from sellwise.operators.calendar import with_year_week
 from sellwise.operators.joins import enrich
 from sellwise.operators.loads import latest_loads
 from sellwise.operators.ordering import preview
-from sellwise.operators.projection import normalize_names, series_key
+from sellwise.operators.projection import cast_columns, conform, normalize_names, project, with_series_key
 from sellwise.operators.validation import repair_codes, with_reasons
 from sellwise.operators.volume import series_volume, weekly_totals
 from sellwise.sources.tables import read_sellout, read_table
@@ -117,15 +116,9 @@ FROM weekly_sellout
 
 def keyed_projection(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows as series key, region under the account alias, text quantity and a constant."""
-    sales = read_sellout(spark, base)
-    return sales.select(
-        series_key("regionid", "product").alias("keycol"),
-        F.col("regionid").alias("accountid"),
-        "product",
-        "yearweek",
-        F.col("qty").cast("string").alias("qty"),
-        F.lit("test").alias("productname"),
-    )
+    sales = cast_columns(with_series_key(read_sellout(spark, base), ["regionid", "product"]), {"qty": "string"})
+    columns = {"keycol": "keycol", "regionid": "accountid", "product": "product", "yearweek": "yearweek", "qty": "qty"}
+    return project(sales, columns, {"productname": "test"})
 
 
 SELECT_SERIES_SQL = f"""
@@ -165,16 +158,7 @@ FROM weekly_sellout
 
 def year_week_columns(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows with integer year, integer week and week label; NULL for malformed periods."""
-    sales = read_sellout(spark, base)
-    return sales.select(
-        "accountid",
-        "item",
-        "yearweek",
-        "loaded_at",
-        year_of("yearweek").alias("year"),
-        week_of("yearweek").alias("week"),
-        week_label("yearweek").alias("week_label"),
-    )
+    return with_year_week(read_sellout(spark, base).select("accountid", "item", "yearweek", "loaded_at"))
 
 
 def table_preview(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
@@ -268,14 +252,8 @@ def enriched_sales_export(
     volume = series_volume(current, max_week=52)
     names = read_table(spark, base, "product_master")
     joined = enrich(volume, names, "product", "product_id", ["product_name"], how="left")
-    return joined.select(
-        series_key("regionid", "product").alias("KEY"),
-        F.col("regionid").alias("REGIONID"),
-        F.col("product").alias("PRODUCT"),
-        F.col("yearweek").alias("YEARWEEK"),
-        F.col("volume").alias("VOLUME"),
-        F.col("product_name").alias("PRODUCT_NAME"),
-    )
+    keyed = with_series_key(joined, ["regionid", "product"], out="key")
+    return conform(project(keyed, ["key", "regionid", "product", "yearweek", "volume", "product_name"]), schemas.ENRICHED_SALES)
 
 
 REGION_JOIN_EXPORT_SQL = f"""

@@ -81,6 +81,12 @@ DEMAND = T.StructType(
 
 TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
+# The published sales table with product names.
+ENRICHED_SALES = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("KEY", "REGIONID", "PRODUCT", "YEARWEEK")]
+    + [T.StructField("VOLUME", T.DoubleType()), T.StructField("PRODUCT_NAME", T.StringType())]
+)
+
 BY_NAME = {
     "weekly_sellout": SELLOUT,
     "account_master": ACCOUNT_MASTER,

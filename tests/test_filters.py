@@ -15,7 +15,8 @@ from sellwise.operators.filters import (
     select_series,
     since_year,
 )
-from sellwise.operators.forecast import assemble
+from sellwise.operators.forecast import assembler
+from sellwise.operators.projection import cast_columns
 from sellwise.operators.ordering import earliest, preview
 from sellwise.operators.projection import cap_column, encode_flags, project, scale, with_series_key
 from sellwise.operators.seasonality import with_ratio_to_trend
@@ -81,4 +82,10 @@ def test_ratio_to_trend_and_ordering(spark):
 
 def test_assemble(spark):
     df = spark.createDataFrame([(1.0, 0.1, 0)], "week double, pro_percent double, holidaycode int")
-    assert assemble(df).first().features.toArray().tolist() == [1.0, 0.1, 0.0]
+    assert assembler().transform(df).first().features.toArray().tolist() == [1.0, 0.1, 0.0]
+
+
+def test_casts_keep_names_and_order(spark):
+    df = cast_columns(spark.createDataFrame([("1.5", 2, "x")], "a string, b int, c string"), {"b": "string", "a": "double"})
+    assert df.dtypes == [("a", "double"), ("b", "string"), ("c", "string")]
+    assert tuple(df.first()) == (1.5, "2", "x")

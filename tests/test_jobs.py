@@ -9,8 +9,8 @@ import pytest
 from compare import assert_same_frames
 from sellwise import cli
 from sellwise.plans import extract, jobs, sellout, series
-from sellwise.sources.files import read_csv
-from sellwise.sources.jdbc import Connection, read_jdbc
+from sellwise.sources.files import read_csv, read_lines_csv
+from sellwise.sources.jdbc import Connection, read_jdbc, write_jdbc
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -105,6 +105,61 @@ def test_cli_validate(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "q")).count() > 0
 
 
+def command(spark, *arguments):
+    return cli.run(spark, cli.build_parser().parse_args(list(arguments)))
+
+
+def to_database(db, prefix="jdbc"):
+    return [f"--{prefix}-url", db.url, f"--{prefix}-driver", DERBY["driver"]]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "result"),
+    [
+        ("refine-sales-week52", "refined_sales", sellout.refine_sales_week52),
+        ("item-seasonal-index", "ITEM_SEASONAL_INDEX", series.item_seasonal_index),
+        ("enriched-sales", "ENRICHED_SALES", sellout.enriched_sales_export),
+    ],
+)
+def test_commands_replace_their_table(spark, small_dir, name, table, result):
+    db = derby("command")
+    for _ in range(2):
+        command(spark, name, "--input", small_dir, *to_database(db))
+    back, want = read_jdbc(spark, db, table), result(spark, small_dir)
+    upper = name == "item-seasonal-index"
+    assert back.columns == [c.upper() if upper else c for c in want.columns]
+    assert_same_frames(back, want)
+
+
+def test_refine_command_takes_its_scope(spark, small_dir):
+    first, second = derby("first"), derby("second")
+    targets = to_database(first) + to_database(second, "second-jdbc")
+    scope = ["--factor", "2", "--min-year", "2017", "--drop-weeks", "1", "2", "--products"]
+    command(spark, "refine-sales", "--input", small_dir, *targets, *scope)
+    want = sellout.refine(sellout.current_sellout(spark, small_dir), 2, 2017, (1, 2), None)
+    back = read_jdbc(spark, second, "refined_sales")
+    assert back.select("product").distinct().count() > 2
+    assert_same_frames(back, want)
+    assert_same_frames(read_jdbc(spark, first, "REFINED_SALES"), want)
+
+
+def test_copy_command(spark, small_dir):
+    first, second = derby("first"), derby("second")
+    accounts = spark.read.parquet(f"{small_dir}/account_master.parquet")
+    write_jdbc(accounts, first, "ACCOUNTS", column_types="accountid VARCHAR(64)")
+    databases = to_database(first) + to_database(second, "second-jdbc")
+    command(spark, "copy-table", *databases, "--table", "ACCOUNTS")
+    command(spark, "copy-table", *databases, "--table", "ACCOUNTS", "--new-name", "OTHER", "--key", "accountid", "--connections", "3")
+    assert_same_frames(read_jdbc(spark, second, "ACCOUNTS"), accounts)
+    assert_same_frames(read_jdbc(spark, second, "OTHER"), accounts)
+
+
+def test_text_command(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("  one, two \n\n   \n\"three\"\n")
+    command(spark, "text-to-csv", "--input", str(tmp_path / "notes.txt"), "--csv", str(tmp_path / "csv"))
+    assert sorted(r["value"] for r in read_lines_csv(spark, str(tmp_path / "csv")).collect()) == ['"three"', "one, two"]
+
+
 def test_cli_requires_a_command():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args([])
