@@ -132,10 +132,6 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--loaded", required=True)
     p.add_argument("--quarantine", required=True)
 
-    p = sub.add_parser("compact-log", help="fold a streaming job's tables up to a batch into snapshots")
-    p.add_argument("--work", required=True, help="the streaming job's shared folder (holds log/)")
-    p.add_argument("--upto", type=int, required=True, help="last committed batch id to fold in")
-
     for name, text in (
         ("stream-upsert", "keep the current sell-out table from arriving loads"),
         ("stream-weekly-volume", "maintain weekly volume from arriving loads"),
@@ -184,9 +180,6 @@ def run(spark: SparkSession, args) -> dict:
         job(spark, args.input, args.clean, args.quarantine)
     elif cmd == "load-extract":
         jobs.load_group_extract(spark, args.input, args.loaded, args.quarantine)
-    elif cmd == "compact-log":
-        w = args.work.rstrip("/")
-        streams.compact(spark, args.upto, f"{w}/log", f"{w}/totals", f"{w}/index")
     else:
         source = streams.sellout_stream(spark, args.input, max_files_per_trigger=args.max_files_per_trigger)
         w = args.work.rstrip("/")
