@@ -16,6 +16,7 @@ from sellwise.functions.periods import (
     is_yearweek,
     iso_week_start,
     iso_weeks_in_year,
+    period_of,
     split_field,
     week_label,
     week_of,
@@ -34,6 +35,7 @@ __all__ = [
     "iso_week_start",
     "iso_weeks_in_year",
     "parse_number",
+    "period_of",
     "safe_ratio",
     "scale_exact",
     "split_field",

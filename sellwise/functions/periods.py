@@ -87,3 +87,10 @@ def iso_week_start(period) -> Column:
     iso_weekday = (F.dayofweek(jan4) + 5) % 7 + 1
     monday = F.date_add(jan4, (week - 1) * 7 - (iso_weekday - 1))
     return F.when(is_iso_week(c), monday)
+
+
+def period_of(day) -> Column:
+    """``YYYYWW`` text of the ISO week that holds a date; the week's Thursday decides its year."""
+    c = as_column(day)
+    thursday = F.date_add(c, F.lit(3) - (F.dayofweek(c) + 5) % 7)
+    return F.format_string("%04d%02d", F.year(thursday), F.weekofyear(c))

@@ -1,4 +1,4 @@
-"""Review and planning reports: unusual weeks, the coming year's volume, and plan attainment.
+"""Review and planning reports: unusual weeks, gaps, plans, promotions, and summaries of quantities.
 
 Each ``*_SQL`` constant states the same result in plain SQL over the tables as named views.
 """
@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellwise.functions import VOLUME_CAP, cap, is_iso_week, is_yearweek, iso_week_start, week_label, year_of
+from sellwise.config import stored
+from sellwise.functions import VOLUME_CAP, cap, is_iso_week, is_yearweek, iso_week_start, period_of, week_label, year_of
 from sellwise.operators.seasonality import TREND_ORDER, ratio_to_trend, seasonally_adjust
+from sellwise.operators.sketches import summarize, summary_quantiles
 from sellwise.operators.smoothing import moving_average
 from sellwise.operators.volume import SERIES_KEYS, series_volume
 from sellwise.plans.sellout import CURRENT_SELLOUT_CTE, current_sellout
 from sellwise.plans.series import SEASONALLY_ADJUSTED_VOLUME_SQL, SERIES_VOLUME_CTE, sellout_trend_detail
+from sellwise.sources.tables import read_table
 
 # Scores beyond this many standard deviations are reported.
 ANOMALY_SCORE = 3.0
@@ -173,3 +176,105 @@ def plan_attainment_report(spark: SparkSession, base: str) -> DataFrame:
     planned = F.col("planned").cast("double")
     attainment = F.when(planned != 0, F.col("sold").cast("double") / planned)
     return sums.where("_overall = 0").drop("_overall").withColumn("attainment", attainment)
+
+
+_DUCK_MONDAY = """make_date(CAST(substr(yearweek, 1, 4) AS INT), 1, 4)
+           - CAST(isodow(make_date(CAST(substr(yearweek, 1, 4) AS INT), 1, 4)) - 1 AS INT)
+           + 7 * (CAST(substr(yearweek, 5, 2) AS INT) - 1)"""
+
+SALES_GAP_REPORT_SQL = f"""
+WITH {CURRENT_SELLOUT_CTE},
+sold AS (
+  SELECT accountid, item, CAST(qty AS DOUBLE) AS qty, {_DUCK_MONDAY} AS monday, yearweek
+  FROM cur WHERE regexp_full_match(yearweek, '[0-9]{{6}}') AND qty > 0
+    AND TRY_CAST(substr(yearweek, 1, 4) AS INT) > 0 AND TRY_CAST(substr(yearweek, 5, 2) AS INT) BETWEEN 1 AND 53
+),
+real AS (SELECT * FROM sold WHERE strftime(monday, '%G%V') = yearweek),
+runs AS (
+  SELECT accountid, item, monday + 7 AS first, lead(monday) OVER pair AS next, avg(qty) OVER (PARTITION BY accountid, item) AS usual_qty,
+         (SELECT max(monday) FROM real) + 7 AS beyond
+  FROM real WINDOW pair AS (PARTITION BY accountid, item ORDER BY monday)
+)
+SELECT accountid, item, strftime(first, '%G%V') AS first_week, strftime(coalesce(next, beyond) - 7, '%G%V') AS last_week,
+       date_diff('day', first, coalesce(next, beyond)) // 7 AS weeks, next IS NULL AS open, usual_qty
+FROM runs WHERE coalesce(next, beyond) > first
+"""
+
+
+def sales_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of weeks without a sale of an item that an account sold before; ``open`` ones last to the latest week of all.
+
+    An account and item have one row a week at most, so their window stays small.
+    """
+    sold = current_sellout(spark, base).where(is_iso_week("yearweek") & (F.col("qty") > 0))
+    weeks = sold.select("accountid", "item", iso_week_start("yearweek").alias("monday"), F.col("qty").cast("double").alias("qty"))
+    beyond = F.date_add(weeks.agg(F.max("monday")).scalar(), 7)
+    pair = Window.partitionBy("accountid", "item")
+    following = F.lead("monday").over(pair.orderBy("monday"))
+    runs = weeks.select(
+        "accountid", "item", F.date_add("monday", 7).alias("first"), following.alias("next"), F.avg("qty").over(pair).alias("usual_qty")
+    )
+    runs = runs.withColumn("end", F.coalesce("next", beyond)).where(F.col("end") > F.col("first"))
+    return runs.select(
+        "accountid", "item", period_of("first").alias("first_week"), period_of(F.date_sub("end", 7)).alias("last_week"),
+        (F.datediff("end", "first") / 7).cast("long").alias("weeks"), F.col("next").isNull().alias("open"), "usual_qty",
+    )
+
+
+PROMOTION_AFTEREFFECT_SQL = f"""
+WITH demand AS (
+  SELECT DISTINCT regionid, item, product, qty, promotion, pro_percent, {_DUCK_MONDAY} AS monday FROM demand_weekly
+),
+met AS (
+  SELECT *, last_value(CASE WHEN promotion = 'Y' THEN {{'monday': monday, 'discount': pro_percent}} END IGNORE NULLS)
+    OVER (PARTITION BY regionid, item ORDER BY monday ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM demand
+),
+ordinary AS (
+  SELECT *, avg(qty) OVER (PARTITION BY regionid, item) AS usual FROM met
+  WHERE promotion IS DISTINCT FROM 'Y' AND qty IS NOT NULL
+)
+SELECT product, CAST(date_diff('day', latest.monday, monday) // 7 AS INT) AS weeks_since, count(*) AS n_rows,
+       avg(qty / usual) AS mean_ratio, avg(latest.discount) AS mean_discount
+FROM ordinary WHERE usual > 0 GROUP BY ALL
+"""
+
+
+def promotion_aftereffect(spark: SparkSession, base: str) -> DataFrame:
+    """Demand in ordinary weeks, relative to the series' mean, by the number of weeks since its latest promotion.
+
+    Each week meets the latest earlier promotion by a running window over its series, which
+    has one row a week, so no join compares weeks with promotions.
+    """
+    columns = ("regionid", "item", "product", "yearweek", "qty", "promotion", "pro_percent")
+    demand = read_table(spark, base, "demand_weekly").select(*columns).distinct().withColumn("monday", iso_week_start("yearweek"))
+    series = Window.partitionBy("regionid", "item")
+    earlier = series.orderBy("monday").rowsBetween(Window.unboundedPreceding, -1)
+    promoted = F.coalesce(F.col("promotion") == "Y", F.lit(False))
+    latest = F.last(F.when(promoted, F.struct("monday", "pro_percent")), ignorenulls=True).over(earlier)
+    ordinary = demand.withColumn("latest", latest).where(~promoted & F.col("qty").isNotNull())
+    rated = ordinary.withColumn("usual", F.avg("qty").over(series)).where("usual > 0")
+    since = (F.datediff("monday", "latest.monday") / 7).cast("int")
+    return rated.groupBy("product", since.alias("weeks_since")).agg(
+        F.count("*").alias("n_rows"), F.avg(F.col("qty") / F.col("usual")).alias("mean_ratio"), F.avg("latest.pro_percent").alias("mean_discount")
+    )
+
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def store_quantity_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Write a table with one small summary of account quantities per product and week, and return it."""
+    rows = current_sellout(spark, base).where(is_yearweek("yearweek"))
+    return stored(summarize(rows, ["product", "yearweek"]), "quantity-summaries")
+
+
+def quantity_quantiles(summaries: DataFrame, start: str, end: str) -> DataFrame:
+    """Quantiles of account quantities per product over the weeks ``start`` to ``end``, from stored summaries."""
+    return summary_quantiles(summaries.where(F.col("yearweek").between(start, end)), ["product"], QUANTILES)
+
+
+def weekly_volume_sketches(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of account quantities per product and year, read from weekly summaries alone."""
+    summaries = store_quantity_summaries(spark, base)
+    return summary_quantiles(summaries, ["product", year_of("yearweek").alias("year")], QUANTILES)
