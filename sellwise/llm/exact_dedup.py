@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellwise.config import broadcast_if_small
@@ -22,6 +22,9 @@ from sellwise.llm.single_rows import keep_one_each, row_key
 from sellwise.llm.tables import materialize, read_documents
 
 REMAINDERS_PER_BLOCK = 1 << 20
+SLOT_BITS, REMAINDER_BITS = 8, 32
+MOST_BLOCK_BITS = 64 - SLOT_BITS - REMAINDER_BITS
+FILTER = "block long, slots binary, remainders binary, repeats binary"
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,8 +45,18 @@ def _merge_counts(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return values[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
 
-def quotient_filters(fingerprints: DataFrame, quotient_bits: int) -> DataFrame:
-    """Filter blocks (block, remainders, counts) of each partition of ``fingerprint`` values."""
+def shorten(fingerprint: Column, block_bits: int) -> Column:
+    """The bits of a 64-bit fingerprint that the filters tell apart."""
+    return F.shiftrightunsigned(fingerprint, 64 - block_bits - SLOT_BITS - REMAINDER_BITS)
+
+
+def quotient_filters(fingerprints: DataFrame, block_bits: int) -> DataFrame:
+    """Counting quotient filters of each partition of shortened ``fingerprint`` values, one row a block.
+
+    The leading bits of a fingerprint name its block and the next ones, its quotient, a slot. Only
+    the remainder is stored: ``slots`` holds the number of remainders in each slot, and ``repeats`` the
+    position and count of those that occur more than once. That takes little over 4 bytes a fingerprint.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -51,42 +64,50 @@ def quotient_filters(fingerprints: DataFrame, quotient_bits: int) -> DataFrame:
             new = batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)
             values, counts = _merge_counts(np.r_[values, new], np.r_[counts, np.ones(len(new), np.int64)])
             if len(values) >= REMAINDERS_PER_BLOCK:
-                yield from _blocks(values, counts, quotient_bits)
+                yield from _blocks(values, counts)
                 values, counts = values[:0], counts[:0]
-        yield from _blocks(values, counts, quotient_bits)
-
-    return fingerprints.mapInArrow(build, "block long, remainders binary, counts binary")
-
-
-def _blocks(values: np.ndarray, counts: np.ndarray, quotient_bits: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted fingerprints into blocks by quotient; a block keeps the remainders only."""
-    shift = np.uint64(64 - quotient_bits)
-    quotients = values >> shift if quotient_bits else np.zeros(len(values), np.uint64)
-    remainders = values & np.uint64((1 << (64 - quotient_bits)) - 1)
-    names, heads = np.unique(quotients, return_index=True)
-    cuts = np.r_[heads, len(values)]
+        yield from _blocks(values, counts)
+
+    return fingerprints.select(shorten(F.col("fingerprint"), block_bits).alias("fingerprint")).mapInArrow(build, FILTER)
+
+
+def _blocks(values: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The filters of sorted fingerprints."""
+    blocks = values >> np.uint64(SLOT_BITS + REMAINDER_BITS)
+    names, heads = np.unique(blocks, return_index=True)
+    rows, ends = [], np.r_[heads, len(values)][1:]
+    for name, a, b in zip(names.tolist(), heads, ends, strict=True):
+        slots = values[a:b] >> np.uint64(REMAINDER_BITS) & np.uint64((1 << SLOT_BITS) - 1)
+        again = np.flatnonzero(counts[a:b] > 1)
+        repeats = np.stack([again, counts[a:b][again]]).astype("<u4")
+        sizes = np.bincount(slots.astype(np.int64), minlength=1 << SLOT_BITS).astype("<u4")
+        rows.append((name, sizes.tobytes(), values[a:b].astype("<u4").tobytes(), repeats.tobytes()))
+    columns = list(zip(*rows, strict=True)) or [()] * 4
     yield pa.record_batch(
-        [
-            pa.array(names.astype(np.int64)),
-            pa.array([remainders[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        ],
-        names=["block", "remainders", "counts"],
+        [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["block", "slots", "remainders", "repeats"]
     )
 
 
-def repeated_fingerprints(filters: DataFrame, quotient_bits: int) -> DataFrame:
-    """Merge the partitions' filters and return the fingerprints that count more than one."""
+def _read_filter(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints within the block, and their counts."""
+    slots = np.repeat(np.arange(1 << SLOT_BITS, dtype=np.uint64), np.frombuffer(row["slots"], "<u4"))
+    values = slots << np.uint64(REMAINDER_BITS) | np.frombuffer(row["remainders"], "<u4").astype(np.uint64)
+    counts = np.ones(len(values), np.int64)
+    positions, repeats = np.frombuffer(row["repeats"], "<u4").reshape(2, -1)
+    counts[positions] = repeats
+    return values, counts
+
+
+def repeated_fingerprints(filters: DataFrame) -> DataFrame:
+    """Merge the partitions' filters by their sorted remainders; the fingerprints that count more than one."""
 
     def merge(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for part in parts:
-            new = np.frombuffer(b"".join(part["remainders"].to_pylist()), np.uint64)
-            more = np.frombuffer(b"".join(part["counts"].to_pylist()), np.int64)
-            values, counts = _merge_counts(np.r_[values, new], np.r_[counts, more])
-        quotient = key[0].as_py() << (64 - quotient_bits) if quotient_bits else 0
-        full = (values[counts > 1] | np.uint64(quotient)).view(np.int64)
-        yield pa.record_batch([pa.array(full)], names=["fingerprint"])
+            found = [_read_filter(row) for row in part.to_pylist()]
+            values, counts = _merge_counts(np.concatenate([values, *(v for v, _ in found)]), np.concatenate([counts, *(c for _, c in found)]))
+        block = np.uint64(key[0].as_py() << (SLOT_BITS + REMAINDER_BITS))
+        yield pa.record_batch([pa.array((values[counts > 1] | block).view(np.int64))], names=["fingerprint"])
 
     return filters.groupBy("block").applyInArrow(merge, "fingerprint long")
 
@@ -108,7 +129,7 @@ def _normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def compare_bytes(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+def compare_bytes(documents: DataFrame, repeated: DataFrame, block_bits: int) -> DataFrame:
     """Groups of equal texts (text_sha256, keep_id, group_size) among the repeated fingerprints.
 
     The grouping key is the whole normalised text. Copies within a partition collapse
@@ -117,6 +138,7 @@ def compare_bytes(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     bodies = documents.select("doc_id", "text").mapInArrow(
         _normalized, "doc_id long, fingerprint long, body binary"
     )
+    bodies = bodies.withColumn("fingerprint", shorten(F.col("fingerprint"), block_bits))
     return (
         bodies.join(broadcast_if_small(repeated), "fingerprint", "left_semi")
         .groupBy("body")
@@ -139,11 +161,9 @@ def find_copies(documents: DataFrame) -> DataFrame:
 def _judge_rows(documents: DataFrame) -> DataFrame:
     """The columns of find_copies, and row_key."""
     digests = materialize(digest_texts(documents), "digests")
-    bits = max(0, (digests.count() // REMAINDERS_PER_BLOCK).bit_length())
-    repeated = materialize(
-        repeated_fingerprints(quotient_filters(digests.select("fingerprint"), bits), bits), "repeated"
-    )
-    groups = materialize(compare_bytes(documents, repeated), "copies")
+    bits = min(MOST_BLOCK_BITS, (digests.count() // REMAINDERS_PER_BLOCK).bit_length())
+    repeated = materialize(repeated_fingerprints(quotient_filters(digests, bits)), "repeated")
+    groups = materialize(compare_bytes(documents, repeated, bits), "copies")
     copied = F.col("group_size") > 1
     return digests.join(broadcast_if_small(groups), "text_sha256", "left").select(
         "row_key",
