@@ -12,7 +12,6 @@ holds earlier) travels once, however often it occurs.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ from sellwise.llm.tables import read_documents
 from sellwise.llm.words import Words, hash_words, slices, window_hashes
 
 WINDOW = 20
+BUCKET_BYTES = 64 << 20
 PACKET = "bucket int, slice long, row_keys binary, doc_ids binary, hashes binary, docs binary, starts binary, echoes binary, known_docs binary, known_starts binary"
 PLACES = "slice long, row_keys binary, docs binary, starts binary"
 SPANS = "row_key long, starts array<int>, counts array<int>"
@@ -232,6 +232,11 @@ def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarra
     return out
 
 
+def count_buckets(documents: DataFrame) -> int:
+    """Number of buckets that windows are compared in: each stands for about BUCKET_BYTES of text."""
+    return 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove every word in a window that also starts earlier: in a smaller doc_id, or before in the text.
 
@@ -242,7 +247,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     comes first. Rows with the same doc_id count as one place, so repeated rows do not
     remove each other. ``window`` is even.
     """
-    buckets = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
+    buckets = count_buckets(documents)
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     columns = [F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id"), F.col("text")]
     texts = documents.select(*columns)

@@ -46,13 +46,18 @@ def test_exact_dedup_keeps_columns(clashing):
     assert {r["doc_id"] for r in left.select("doc_id").collect()} == {3, 4, 6, 7, 9, 10, 11, 12, 13, 14, 15, None}
 
 
-def test_filters_merge_without_loss(spark):
-    prints = spark.range(4000).select((F.xxhash64("id") * 1).alias("fingerprint"))
-    doubled = prints.union(prints.limit(300)).repartition(7)
-    for bits in (0, 3):
-        merged = exact_dedup.repeated_fingerprints(exact_dedup.quotient_filters(doubled, bits), bits)
-        expected = doubled.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-        assert sorted(merged.collect()) == sorted(expected.collect())
+@pytest.mark.parametrize("bits", [0, 3, 24])
+def test_filters_merge_without_loss(spark, bits):
+    prints = spark.range(40_000).select((F.xxhash64("id") * 1).alias("fingerprint"))
+    doubled = prints.union(prints.limit(300)).union(prints.limit(1)).union(prints.limit(1)).repartition(4)
+    filters = exact_dedup.quotient_filters(doubled, bits)
+    merged = exact_dedup.repeated_fingerprints(filters)
+    short = doubled.select(exact_dedup.shorten(F.col("fingerprint"), bits).alias("fingerprint"))
+    expected = short.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    assert sorted(merged.collect()) == sorted(expected.collect()) and expected.count() >= 300
+    if bits == 0:
+        size = filters.selectExpr("sum(length(slots) + length(remainders) + length(repeats))").first()[0]
+        assert size < 5 * doubled.count()
 
 
 def shingles(text: str | None) -> set:
@@ -152,3 +157,9 @@ def test_empty_table(no_documents):
         substring_dedup.remove_repeats, substring_dedup.drop_passages,
     ):
         assert operator(no_documents).count() == 0
+
+
+def test_passage_buckets_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 1000)
+    table = spark.createDataFrame([(i, "x" * 100) for i in range(50)] + [(51, None)], "doc_id long, text string")
+    assert [substring_dedup.count_buckets(t) for t in (table, table.union(table), table.limit(0))] == [6, 11, 1]
