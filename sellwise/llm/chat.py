@@ -132,7 +132,7 @@ def digest_conversations(conversations: DataFrame) -> DataFrame:
     turns = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], line, t["text"], line))
     return formatted.select(
         "conv_id",
-        "n_turns",
+        F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),

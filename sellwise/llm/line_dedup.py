@@ -5,8 +5,8 @@ by their first line, then by one line more in each pass: the rank of a suffix by
 and that of the next suffix give its rank by ``n + 1``. Suffixes with a common prefix then lie
 side by side with equal ranks (an interval of the longest-common-prefix array). In each
 interval the earliest suffix stays, and the others start a later copy. A copy of ``run`` lines
-is removed whatever it says, a shorter one only if it holds enough words: long passages go,
-and short common lines stay. Copies that overlap add up to the maximal repeated run. An order
+is removed unless it is mostly blank lines or brackets, a shorter one only if it holds enough
+words: long passages go, and short common lines stay. Copies that overlap add up to the maximal repeated run. An order
 deeper than ``run`` lines would not change what is deleted, so the passes end there. Suffixes
 that are already unique leave the sort early.
 """
@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 from sellwise.llm.tables import materialize, read_documents
 
 RUN = 3
+LINE_WORDS = 2  # and a run, if it has this many words a line on average: blank lines and brackets stay
 RUN_WORDS = 20  # a copy of fewer lines than a run is removed if it has this many words
 FIRST = -(1 << 63)  # a null doc_id comes before all others
 # Keys with more than this share of all suffixes are joined by broadcast: there are fewer than 1 / share of them.
@@ -71,7 +72,7 @@ def rank_repeated(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 def later_copies(documents: DataFrame, run: int = RUN, run_words: int = RUN_WORDS) -> DataFrame:
     """(row_key, at, lines) of every copy that starts at line ``at`` and also starts earlier in the corpus.
 
-    Copies have ``run`` lines, or fewer lines with ``run_words`` words or more.
+    Copies have ``run`` lines with LINE_WORDS words each on average, or fewer lines with ``run_words`` words or more.
     """
     ranked = rank_repeated(materialize(line_starts(documents), "lines"), ["line"])
     copies = []
@@ -91,7 +92,8 @@ def later_copies(documents: DataFrame, run: int = RUN, run_words: int = RUN_WORD
         pairs = materialize(pairs.where("ahead is not null or copy"), "line-pairs")
         copies.append(pairs.where("copy").select("row_key", "at", F.lit(lines).alias("lines")))
         ranked = rank_repeated(pairs.where("ahead is not null"), ["rank", "ahead"])
-    return reduce(DataFrame.union, copies, ranked.where("later").select("row_key", "at", F.lit(run).alias("lines")))
+    wordy = ranked.where(F.col("later") & (F.col("run_words") >= min(run_words, LINE_WORDS * run)))
+    return reduce(DataFrame.union, copies, wordy.select("row_key", "at", F.lit(run).alias("lines")))
 
 
 @F.pandas_udf(StringType())
@@ -110,7 +112,7 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def remove_line_runs(documents: DataFrame, run: int = RUN, run_words: int = RUN_WORDS) -> DataFrame:
     """Remove every line in a run of lines that also starts earlier: in a smaller doc_id, or before in the text.
 
-    A run has ``run`` lines, or fewer lines that hold ``run_words`` words or more together.
+    A run has ``run`` lines with two words each on average, or fewer lines that hold ``run_words`` words or more together.
 
     Gives one row per document: ``document`` (a struct of all its columns, so their names
     cannot clash), ``n_lines``, ``n_removed`` and ``kept_text``. Lines end at ``\\n`` and are

@@ -17,6 +17,7 @@ STOP_WORDS = (
     "le la les de des et est un une que qui dans en du pour pas sur au "
     "el los las y es una por con para del se su al lo como"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 # Each rule: measure, lowest and highest accepted value (None: no limit on that side).
 RULES: dict[str, tuple[str, float | None, float | None]] = {
@@ -63,15 +64,18 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """One row per document: ``row`` (all its columns) and ``quality`` (a struct of text measures).
 
     Words are runs of characters other than ASCII white space. A null or empty text
-    has no words and all its counts are 0. The input's columns stay inside ``row``,
+    has no words and all its counts are 0. ``n_stop_words`` is null, and its rule idle, where ``lang``
+    names a language without listed stop words. The input's columns stay inside ``row``,
     so none of their names can clash.
     """
     value = F.coalesce(F.col(text), F.lit(""))
+    listed = F.coalesce(F.col("lang").isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in documents.columns else F.lit(True)
     split = documents.select(
         F.struct("*").alias("row"),
         F.array_remove(F.split(value, SPACE + "+"), "").alias("words"),
         F.regexp_count(value, F.lit(SYMBOLS)).alias("n_symbols"),
         F.filter(F.split(value, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        listed.alias("listed"),
     )
     counted = split.select(
         "row",
@@ -80,7 +84,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols",
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.when(F.col("listed"), F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS)))).alias("n_stop_words"),
         _windows(F.col("words")).alias("windows"),
     )
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -121,7 +125,7 @@ def base_failed() -> Column:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    measured = measure(read_documents(spark, folder).select("doc_id", "text"))
+    measured = measure(read_documents(spark, folder).select("doc_id", "text", "lang"))
     q = F.col("quality")
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select(

@@ -50,7 +50,10 @@ def _shard(number: int, doc_ids: list[int], ids: list[bytes], width: int) -> pa.
     slots["fingerprint"][(at := index.lookup(keys))] = keys & np.uint64(0xFFFFFFFF)
     slots["length"][at] = lengths
     slots["first"][at] = np.cumsum(lengths) - lengths
-    payload = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}")
+    wide = np.frombuffer(b"".join(ids), "<u4")
+    if len(wide) and int(wide.max()) >> (8 * width):
+        raise ValueError(f"token id {wide.max()} does not fit {width} bytes; use width=4")
+    payload = wide.astype(f"<u{width}")
     row = {
         "shard": number, "n_docs": len(keys), "n_tokens": len(payload), "first_id": doc_ids[0], "last_id": doc_ids[-1],
         "doc_ids": np.array(doc_ids, dtype="<i8").tobytes(), "index": index.to_bytes(), "slots": slots.tobytes(),

@@ -22,7 +22,7 @@ def expected(rows: list, run: int, run_words: int = 20) -> dict:
         for i in range(len(lines)):
             for length in range(1, min(run, len(lines) - i) + 1):
                 found = tuple(lines[i : i + length])
-                if found in seen and (length == run or sum(words[i : i + length]) >= run_words):
+                if found in seen and sum(words[i : i + length]) >= (min(run_words, 2 * run) if length == run else run_words):
                     gone.update(range(i, i + length))
                 seen.add(found)
         left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
@@ -56,8 +56,14 @@ def test_long_passages_of_few_lines(spark):
     assert left == dict(rows) | {4: "", 5: "new\nend", 7: f"{one} more"}
 
 
+def test_blank_lines_and_brackets_stay(spark):
+    code = "f() {\n  a\n}\n\n}\n\n\n\nend"
+    found = line_dedup.remove_line_runs(spark.createDataFrame([(1, code), (2, "other\n" + code)], "doc_id long, text string"))
+    assert {r["n_removed"] for r in found.collect()} == {0}
+
+
 def test_repeated_rows_clashing_names_and_empty_table(spark, no_documents):
-    text = "one\ntwo\nthree\nfour"
+    text = "one a\ntwo b\nthree c\nfour d"
     table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     for name in ("row_key", "removed", "document", "rank", "a.b"):
         table = table.withColumn(name, F.lit(1))

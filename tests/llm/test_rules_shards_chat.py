@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -45,6 +46,13 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert kept.columns == table.columns and [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_stop_words_judge_known_languages_only(spark):
+    """Russian prose has none of the listed words; a text that claims to be English should."""
+    prose = " ".join(f"слово{i}" for i in range(40))
+    table = spark.createDataFrame([(1, prose, "ru"), (2, prose, "en"), (3, prose, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in quality_rules.keep_good(table).collect()] == [1]
+
+
 def test_rules_run_without_python(odd_documents):
     plan = quality_rules.keep_good(odd_documents)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan.split("RoundRobin")[0].replace("Exchange ", "", 1)
@@ -136,6 +144,20 @@ def test_chat_reads_back(spark):
         assert loss == "".join(t for r, t in own if r == "assistant")
 
 
+def test_chat_digests(spark):
+    """What the digests state, from the turns themselves."""
+    table = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: r for r in chat.digest_conversations(table).collect()}
+    assert found.keys() == {c for c, *_ in TURNS}
+    for conv_id, row in found.items():
+        own = [(r or "", t or "") for c, _, r, t in TURNS if c == conv_id]
+        loss = "".join(t for r, t in own if r == "assistant")
+        assert (row["n_turns"], row["loss_chars"]) == (len(own), len(loss))
+        assert row["turns_sha256"] == sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert row["loss_sha256"] == sha256(loss.encode()).hexdigest()
+        assert row["formatted_chars"] > sum(len(r) + len(t) for r, t in own)
+
+
 def test_chat_attachments(spark):
     parts = [("text", "look <here>", None, None), ("image", None, "s3://made-up/1.png", 256), ("audio", None, "a.wav", None)]
     table = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], f"conv_id long, turn long, role string, content array<{chat.PART}>")

@@ -147,3 +147,10 @@ def test_empty_table(spark, no_documents, tokenizers, ranks, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(no_documents, os.path.join(tokenizers, "byte_bpe_50k.json"), path)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_ids_that_do_not_fit_are_an_error():
+    ids = [np.array([70_000], "<u4").tobytes()]
+    with pytest.raises(ValueError, match="does not fit"):
+        token_files._shard(0, [1], ids, 2)
+    token_files._shard(0, [1], ids, 4)
