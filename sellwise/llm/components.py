@@ -15,7 +15,8 @@ def _hang_on_least(edges: DataFrame, smaller: bool) -> DataFrame:
     are moved, or with ``smaller`` the smaller ones and the node.
     """
     both = edges if smaller else edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    # Stored, so that adaptive execution can split the join of a node with very many neighbours.
+    least = materialize(both.groupBy("node").agg(F.min("other").alias("least")), "least")
     if smaller:
         moved = edges.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
         moved = moved.union(least.select("node", F.col("least").alias("other")))
