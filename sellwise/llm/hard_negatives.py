@@ -244,7 +244,7 @@ def mine_negatives(embeddings: DataFrame, anchor_every: int = 50) -> DataFrame:
         best = top_rows(
             materialize(find_positives(dealt, block_trees, width, POSITIVES), "positives"),
             ["anchor_id"], [F.desc("positive_score"), F.asc("positive_id")], POSITIVES, "positive_id",
-        )
+        )
         positives: dict[int, list[tuple[int, int]]] = {}
         for row in best.collect():
             positives.setdefault(row["anchor_id"], []).append((row["positive_id"], row["positive_score"]))

@@ -93,7 +93,7 @@ def describe(texts: DataFrame) -> DataFrame:
                     pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64))), pa.array(sketches, pa.binary()),
                 ],
                 names=["row_key", "doc_id", "n_shingles", "node", "bands", "sketch"],
-            )
+            )
 
     return texts.mapInArrow(
         frugal(run), "row_key long, doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"
@@ -262,7 +262,7 @@ def _judge_rows(documents: DataFrame) -> DataFrame:
             F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
         ),
         "nodes",
-    )
+    )
     joined = connect(candidate_links(nodes))
     families = joined.union(joined.select(F.col("root").alias("node"), "root").distinct())
     linked = connect(confirmed_links(texts, nodes, families))

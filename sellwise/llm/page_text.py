@@ -39,7 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select", "datalist"}),
-}
+}
 # Never part of the text.
 BOILERPLATE_TAGS = frozenset(
     """aside audio button canvas datalist dialog footer form head iframe map math menu nav noscript object script select style svg template
@@ -245,7 +245,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
                     pa.array([p.subtrees() for p in found], pa.list_(pa.int64())),
                 ],
                 names=["host", "text_key", "subtrees"],
-            )
+            )
 
     surveyed = pages.select("host", "html").where("host != ''").mapInArrow(
         frugal(survey), "host string, text_key long, subtrees array<long>"

@@ -158,7 +158,7 @@ def rank_documents(documents: DataFrame, queries: Queries, known: Statistics, co
                 pa.array(ids, mask=ids == LAST_ID), pa.array(np.concatenate([none, *(scores for scores, _ in best)])),
             ],
             names=["query", "item_id", "doc_id", "score"],
-        )
+        )
 
     schema = "query long, item_id long, doc_id long, score long"
     return documents.select("doc_id", "text").mapInArrow(frugal(rank), schema)

@@ -51,7 +51,7 @@ def _choose_runs(words: Words, runs: np.ndarray, window: int) -> tuple[np.ndarra
 def _packets(
     words: Words, keys: np.ndarray, doc_ids: np.ndarray, buckets: int,
     bucket: np.ndarray, hashes: np.ndarray, starts: np.ndarray, echoes: np.ndarray, known: np.ndarray,
-) -> Iterator[dict]:
+) -> Iterator[dict]:
     """Rows for each bucket: hashes with their places, repeated hashes (echoes), and places decided already."""
     order = np.argsort(bucket, kind="stable")
     bucket, hashes, starts = bucket[order], hashes[order], starts[order]
@@ -71,7 +71,7 @@ def _packets(
                 "bucket": b, "row_keys": keys[named].tobytes(), "doc_ids": doc_ids[named].tobytes(),
                 "hashes": hashes[mine].tobytes(), "docs": _pack(local[:count]), "starts": _pack(places[:count]),
                 "echoes": told.tobytes(), "known_docs": _pack(local[count:]), "known_starts": _pack(places[count:]),
-            }
+            }
 
 
 def _to_batch(rows: list[dict]) -> pa.RecordBatch:
@@ -144,7 +144,7 @@ def repeated_runs(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             rows = _packets(
                 words, part["row_key"].to_numpy(), _ids(part), buckets, hashes[single] % np.uint64(buckets),
                 (hashes[single] >> np.uint64(32)).astype("<u4"), chosen[single], echoes, chosen[~single],
-            )
+            )
             yield _to_batch([r | {"slice": number, "doc_ids": b""} for r in rows])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,7 @@ def later_windows(candidates: DataFrame, window: int, buckets: int) -> DataFrame
             rows = _packets(
                 words, part["row_key"].to_numpy(), _ids(part), buckets, runs[chosen[~later]] % np.uint64(buckets),
                 hashes[~later], starts[~later], np.zeros(0, np.uint64), starts[later],
-            )
+            )
             yield _to_batch([r | {"slice": number} for r in rows])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,7 @@ def _shard(number: int, doc_ids: list[int], ids: list[bytes], width: int) -> pa.
         "shard": number, "n_docs": len(keys), "n_tokens": len(payload), "first_id": doc_ids[0], "last_id": doc_ids[-1],
         "doc_ids": np.array(doc_ids, dtype="<i8").tobytes(), "index": index.to_bytes(), "slots": slots.tobytes(),
         "payload": payload.tobytes(),
-    }
+    }
     types = {"doc_ids": pa.binary(), "index": pa.binary(), "slots": pa.binary(), "payload": pa.binary()}
     names = [c.split()[0] for c in SHARD_SCHEMA.split(", ")]
     row["width"] = width

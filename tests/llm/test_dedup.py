@@ -37,7 +37,7 @@ def test_exact_copies(odd_documents, odd_rows):
             assert found[doc_id] == {
                 "doc_id": doc_id, "keep_id": keep, "group_size": len(ids), "kept": doc_id == keep,
                 "text_sha256": hashlib.sha256(text.encode()).hexdigest(),
-            }
+            }
 
 
 def test_exact_dedup_keeps_columns(clashing):
@@ -82,7 +82,7 @@ def test_near_copies(spark, odd_rows):
         assert found[doc_id] == {
             "doc_id": doc_id, "n_shingles": len(own), "component_id": component[doc_id],
             "kept": component[doc_id] == doc_id,
-        }
+        }
 
 
 def test_large_family_is_confirmed_in_cells(spark, monkeypatch):
@@ -155,7 +155,7 @@ def test_empty_table(no_documents):
     for operator in (
         exact_dedup.find_copies, exact_dedup.drop_copies, near_dedup.find_near_copies, near_dedup.drop_near_copies,
         substring_dedup.remove_repeats, substring_dedup.drop_passages,
-    ):
+    ):
         assert operator(no_documents).count() == 0
 
 

@@ -27,7 +27,7 @@ def made_up(count: int, seed: int) -> list[tuple]:
 ODD = [
     (1000, None, 1), (1050, [1.0] * 6, None), (1100, [1.0, None, 1.0], 1), (1150, [float("nan")] * 6, 1), (1200, [float("inf")] * 6, 2),
     (1250, [], 2), (1300, [0.5, 0.25], 1), (None, [1.0] * 6, 1), (1350, [0.0] * 6, 3), (1400, [3000.5] * 6, 0), (1450, [1.0] * 6, 9),
-]
+]
 
 
 def plain_mining(rows: list[tuple], every: int) -> list[tuple]:

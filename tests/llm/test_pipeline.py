@@ -17,7 +17,7 @@ def test_stages_keep_clean_documents(spark, tmp_path, odd_documents):
     rows = [
         (1, prose(51)), (2, prose(51)), (3, prose(52)), (4, prose(52) + " end"), (5, "buy now " * 50), (6, None),
         (7, prose(53) + " " + passage), (8, passage + " " + prose(54)), (9, prose(55)),
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "en", "made-up", len(t or "")) for i, t in rows], SCHEMA)
     left = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

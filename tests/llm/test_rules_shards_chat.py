@@ -28,7 +28,7 @@ def measures(text: str | None) -> tuple:
             covered.update(range(i, i + 8))
     return (
         len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
-    )
+    )
 
 
 def test_measures(odd_documents, odd_rows):

@@ -32,7 +32,7 @@ def ranks(tokenizers):
 
 PIECES = st.sampled_from(
     [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "　", "a", "word", "don't", "'s", "!", "...", "12", "²",
-     "é", "日本", "\U0001f600", "\x00", "<|endoftext|>"]
+     "é", "日本", "\U0001f600", "\x00", "<|endoftext|>"]
 )
 
 
