@@ -32,16 +32,16 @@ def pairs_together(current: DataFrame, least: int = MIN_TOGETHER) -> DataFrame:
     first = often.select(
         "accountid", F.pmod(F.xxhash64("item"), F.lit(LANES)).cast("int").alias("lane"), F.col("item").alias("item_a"),
         F.col("baskets").alias("baskets_a"), F.col("weeks").alias("weeks_a"),
-    )
+    )
     second = often.select(
         "accountid", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane"), F.col("item").alias("item_b"),
         F.col("baskets").alias("baskets_b"), F.col("weeks").alias("weeks_b"),
-    )
+    )
     common = F.size(F.array_intersect("weeks_a", "weeks_b"))
     met = first.join(second, ["accountid", "lane"]).where("item_a < item_b").withColumn("common", common).where("common > 0")
     pairs = met.groupBy("item_a", "item_b").agg(
         F.sum("common").alias("together"), F.count("*").alias("accounts"),
         F.first("baskets_a").alias("baskets_a"), F.first("baskets_b").alias("baskets_b"),
-    )
+    )
     lift = F.col("together").cast("double") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.where(F.col("together") >= least).withColumn("lift", lift)

@@ -69,7 +69,7 @@ def _next_centres(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
                     pa.array(apart[farthest, found]), pa.array(list(rows[farthest]), pa.list_(pa.float64())),
                 ],
                 names=["cluster", "n", "total", "distance", "profile"],
-            )
+            )
 
     parts = profiles.select("profile").mapInArrow(
         add_up, "cluster long, n long, total array<double>, distance double, profile array<double>"
