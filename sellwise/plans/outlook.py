@@ -5,24 +5,29 @@ Each ``*_SQL`` constant states the same result in plain SQL over the tables as n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellwise.config import stored
 from sellwise.functions import VOLUME_CAP, cap, is_iso_week, is_yearweek, iso_week_start, period_of, week_label, year_of
+from sellwise.operators.loads import latest_loads
 from sellwise.operators.seasonality import TREND_ORDER, ratio_to_trend, seasonally_adjust
 from sellwise.operators.sketches import summarize, summary_quantiles
 from sellwise.operators.smoothing import moving_average
 from sellwise.operators.volume import SERIES_KEYS, series_volume
 from sellwise.plans.sellout import CURRENT_SELLOUT_CTE, current_sellout
 from sellwise.plans.series import SEASONALLY_ADJUSTED_VOLUME_SQL, SERIES_VOLUME_CTE, sellout_trend_detail
-from sellwise.sources.tables import read_table
+from sellwise.sources.tables import read_sellout, read_table
 
 # Scores beyond this many standard deviations are reported.
 ANOMALY_SCORE = 3.0
 # A spread below this share of the series' largest volume is rounding, not variation.
 ROUNDING = 1e-9
 FORECAST_YEAR = 2018
+BACKTEST_YEARS = (2016, 2017)
 
 VOLUME_ANOMALY_REPORT_SQL = f"""
 WITH {SERIES_VOLUME_CTE},
@@ -114,14 +119,14 @@ def _weeks_since(day: str, period: str) -> Column:
     return F.datediff(iso_week_start(period), F.lit(day).cast("date")) / 7
 
 
-def seasonal_volume_forecast(spark: SparkSession, base: str, year: int = FORECAST_YEAR) -> DataFrame:
-    """Weekly volume per region and product in ``year``: the straight trend line times the seasonal index.
+def forecast_volume(current: DataFrame, year: int) -> DataFrame:
+    """Weekly volume per region and product in ``year``, from current sell-out rows: the trend line times the seasonal index.
 
     The line is fitted to seasonally adjusted volume over calendar weeks, so gaps count.
     Line and index come from windows over the series, which add no exchange.
     """
     origin = f"{year}-01-01"
-    detail = seasonally_adjust(sellout_trend_detail(current_sellout(spark, base), SERIES_KEYS), SERIES_KEYS)
+    detail = seasonally_adjust(sellout_trend_detail(current, SERIES_KEYS), SERIES_KEYS)
     series = Window.partitionBy(*SERIES_KEYS)
     points = detail.withColumn("x", F.when(F.col("adjusted").isNotNull(), _weeks_since(origin, "yearweek"))).withColumn(
         "y", F.when(F.col("x").isNotNull(), F.col("adjusted"))
@@ -144,6 +149,39 @@ def seasonal_volume_forecast(spark: SparkSession, base: str, year: int = FORECAS
     )
 
 
+def seasonal_volume_forecast(spark: SparkSession, base: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Weekly volume per region and product in ``year``: the straight trend line times the seasonal index."""
+    return forecast_volume(current_sellout(spark, base), year)
+
+
+def seasonal_forecast_backtest(spark: SparkSession, base: str, years: Sequence[int] = BACKTEST_YEARS) -> DataFrame:
+    """Error of the seasonal volume forecast in past years, next to that of repeating the volume of the year before.
+
+    Each year is forecast from what was loaded before its first ISO week began; later corrections stay unseen.
+    Only weeks with a forecast, an actual volume and one of the year before count.
+    """
+    volume = cap("volume", VOLUME_CAP)
+    actual = series_volume(current_sellout(spark, base), max_week=52).select(*SERIES_KEYS, "yearweek", volume.alias("actual"))
+    replayed = []
+    for year in years:
+        begin = iso_week_start(F.lit(f"{year:04d}01")).cast("timestamp")
+        known = latest_loads(read_sellout(spark, base).where((F.col("loaded_at") < begin) & (year_of("yearweek") < year)))
+        before = series_volume(known, max_week=52).where(year_of("yearweek") == year - 1)
+        same_week = F.concat(F.lit(f"{year:04d}"), week_label("yearweek"))
+        naive = before.select(*SERIES_KEYS, same_week.alias("yearweek"), volume.alias("naive"))
+        replayed.append(forecast_volume(known, year).join(naive, [*SERIES_KEYS, "yearweek"]))
+    weeks = reduce(DataFrame.unionByName, replayed).where("forecast is not null").join(actual, [*SERIES_KEYS, "yearweek"])
+    error, total = F.col("forecast") - F.col("actual"), F.col("total")
+    sums = weeks.groupBy(year_of("yearweek").alias("forecast_year"), *SERIES_KEYS).agg(
+        F.count("*").alias("weeks"), F.sum(F.abs("actual")).alias("total"), F.sum(F.abs(error)).alias("missed"),
+        F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("naive_missed"), F.sum(error).alias("over"),
+    )
+    shares = {"wape": "missed", "naive_wape": "naive_missed", "bias": "over"}
+    return sums.select(
+        "forecast_year", *SERIES_KEYS, "weeks", "total", *(F.when(total != 0, F.col(c) / total).alias(name) for name, c in shares.items())
+    )
+
+
 PLAN_ATTAINMENT_REPORT_SQL = f"""
 WITH {CURRENT_SELLOUT_CTE}
 SELECT CAST(substr(yearweek, 1, 4) AS INT) AS year, regionid, product, count(*) AS n_rows,
