@@ -1,11 +1,10 @@
 """Packing of token sequences: documents share fixed-length training sequences without padding.
 
-The lengths' histogram defines a configuration linear program: choose how often to
-use each pattern (a multiset of lengths that fits a sequence) so that all pieces are
-covered by the fewest patterns. Multiplicative weights solve it, with a knapsack
-dynamic program that prices the best pattern under the current weights. The rounds are
-limited and reach mostly short lengths when there are many. What they leave, and what
-rounding down leaves, goes by best fit in decreasing order.
+The lengths' histogram defines a configuration linear program: choose how often to use each
+pattern (a multiset of lengths that fits a sequence) so that all pieces are covered by the fewest
+patterns. Neighbouring lengths are grouped, and multiplicative weights solve the program, with a
+knapsack dynamic program that prices the best pattern under the current weights. Rounding puts real
+pieces into the patterns. Short pieces, and those that rounding leaves, go by best fit into the gaps.
 """
 
 from __future__ import annotations
@@ -25,74 +24,113 @@ from sellwise.llm.numbering import number_rows
 from sellwise.llm.tables import materialize, read_documents
 
 CAPACITY = 2048
-ROUNDS = 200
-STEP = 0.5
-SHARES = (1.0, 0.75, 0.5, 0.25)
+GROUPS = 40
+SMALL = 1 / 16
+STEP = 0.2
+COVERS = 20
+SHARES = (1.0, 0.9, 0.7, 0.5)
 TEXTS_AT_ONCE = 500
 END_ID = 0
 
 Patterns = list[tuple[tuple[int, ...], int]]  # lengths in a sequence, and number of such sequences
 
 
-def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
-    """Indexes of the most valuable multiset of lengths that fits ``capacity``."""
+def group_lengths(counts: np.ndarray, capacity: int, groups: int = GROUPS) -> tuple[np.ndarray, np.ndarray]:
+    """(largest length, number of pieces) of each group of neighbouring lengths, about equal in tokens.
+
+    Lengths below SMALL of the capacity are left out: they fill gaps later.
+    """
+    lengths = np.flatnonzero(counts)
+    lengths = lengths[lengths >= capacity * SMALL]
+    if not len(lengths):
+        return lengths, lengths
+    tokens = np.cumsum(counts[lengths] * lengths)
+    last = np.flatnonzero(np.diff(tokens * groups // (tokens[-1] + 1), append=groups))
+    return lengths[last], np.diff(np.cumsum(counts[lengths])[last], prepend=0)
+
+
+def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """Copies of each size in the most valuable multiset that fits ``capacity``."""
     value = np.zeros(capacity + 1)
-    choice = np.full(capacity + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        value[room] = value[room - 1]
-        if n := fits[room]:
-            options = prices[:n] + value[room - lengths[:n]]
-            best = int(options.argmax())
-            if options[best] > value[room]:
-                value[room], choice[room] = options[best], best
-    pattern, room = [], capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern.append(int(choice[room]))
-            room -= int(lengths[choice[room]])
+    taken = np.zeros((len(sizes), capacity + 1), dtype=np.int64)
+    for i, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist(), strict=True)):
+        before = value.copy()
+        for copies in range(1, capacity // size + 1):
+            offered = before[: capacity + 1 - copies * size] + copies * price
+            better = offered > value[copies * size :]
+            value[copies * size :][better] = offered[better]
+            taken[i, copies * size :][better] = copies
+    pattern, room = np.zeros(len(sizes), dtype=np.int64), capacity
+    for i in range(len(sizes) - 1, -1, -1):
+        pattern[i] = taken[i, room]
+        room -= int(pattern[i] * sizes[i])
     return pattern
 
 
-def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
-    """Fractional number of sequences by pattern, towards ``counts[length]`` pieces of each length.
+def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
+    """Fractional number of sequences by pattern (copies of each size) that covers ``demand`` for every size.
 
-    With more lengths than ``rounds`` reach, some stay uncovered.
+    A size loses value as patterns cover it. The rounds go on until the least covered size has been covered
+    COVERS times over; the mean of that many covers is close to the smallest one.
     """
-    lengths = np.flatnonzero(counts)
-    demand = counts[lengths].astype(float)
-    weights = np.ones(len(lengths))
+    prices = sizes / capacity
+    covered = np.zeros(len(sizes))
     used: dict[tuple[int, ...], float] = defaultdict(float)
-    covered = np.zeros(len(lengths))
-    for _ in range(rounds if len(lengths) else 0):
-        pattern = best_pattern(lengths, weights * lengths / capacity, capacity)
-        items, copies = np.unique(pattern, return_counts=True)
-        times = (demand[items] / copies).min()
-        used[tuple(pattern)] += times
-        covered[items] += copies * times
-        weights[items] *= np.exp(-STEP * copies * times / demand[items])
-    scale = min(1.0, (demand @ lengths) / max(covered @ lengths, 1))
-    return {tuple(lengths[list(pattern)].tolist()): times * scale for pattern, times in used.items()}
-
-
-def round_down(solution: dict[tuple[int, ...], float], counts: np.ndarray, share: float) -> Patterns:
-    """Whole numbers of sequences within ``share`` of the solution and within the pieces there are."""
-    left, out = counts.copy(), []
-    for pattern, times in sorted(solution.items(), key=lambda p: -sum(p[0])):
-        items, copies = np.unique(pattern, return_counts=True)
-        whole = int(min(times * share, (left[items] // copies).min()))
-        if whole:
-            left[items] -= copies * whole
-            out.append((pattern, whole))
+    while len(sizes) and covered.min() < COVERS:
+        pattern = best_pattern(sizes, prices, capacity)
+        share = pattern / demand
+        times = 1 / share.max()
+        used[tuple(pattern.tolist())] += times
+        covered += share * times
+        prices = prices * np.exp(-STEP * share * times)
+    return {pattern: times / covered.min() for pattern, times in used.items()}
+
+
+def round_patterns(solution: dict[tuple[int, ...], float], sizes: np.ndarray, counts: np.ndarray, capacity: int) -> Patterns:
+    """Whole numbers of sequences with pieces of real length in place of the groups' sizes.
+
+    Each group gives its longest piece left. The last place of a sequence goes to the longest piece that fits, and
+    the one before it to the piece that leaves the least room then. ``counts`` loses the pieces used. Fractions
+    carry over to the next pattern.
+    """
+    lows = [1, *(sizes[:-1] + 1).tolist()]
+    out, carried = [], 0.5
+    for pattern, times in sorted(solution.items(), reverse=True, key=lambda p: p[0][::-1]):
+        carried += times
+        whole = int(carried)
+        carried -= whole
+        places = [i for i in range(len(sizes) - 1, -1, -1) for _ in range(pattern[i])]
+        while whole:
+            lengths, room = [], capacity
+            for n, group in enumerate(places, 1):
+                low, high = (1, room) if n == len(places) else (lows[group], min(room, int(sizes[group])))
+                free = low + np.flatnonzero(counts[low : high + 1])
+                if not len(free):
+                    break
+                best = -1
+                if n == len(places) - 1:
+                    fits = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0))
+                    best = int((free + fits[room - free]).argmax())
+                lengths.append(int(free[best]))
+                counts[lengths[-1]] -= 1
+                room -= lengths[-1]
+            np.add.at(counts, lengths, 1)
+            if len(lengths) < len(places):
+                break
+            items, copies = np.unique(lengths, return_counts=True)
+            equal = int(min(whole, (counts[items] // copies).min()))
+            counts[items] -= copies * equal
+            whole -= equal
+            out.append((tuple(lengths), equal))
     return out
 
 
-def best_fit(counts: np.ndarray, capacity: int) -> Patterns:
-    """Best fit in decreasing order, moving all equal pieces and equal sequences at once."""
+def best_fit(counts: np.ndarray, capacity: int, begun: Patterns = ()) -> Patterns:
+    """Best fit in decreasing order into the sequences ``begun`` and new ones, moving all equal pieces and sequences at once."""
     room: list[Patterns] = [[] for _ in range(capacity + 1)]
-    filled = np.zeros(capacity + 1, dtype=bool)
+    for pattern, times in begun:
+        room[capacity - sum(pattern)].append((pattern, times))
+    filled = np.array([bool(groups) for groups in room])
     for length in np.flatnonzero(counts)[::-1].tolist():
         rest = int(counts[length])
         while rest:
@@ -119,17 +157,16 @@ def best_fit(counts: np.ndarray, capacity: int) -> Patterns:
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> Patterns:
     """Patterns that hold exactly ``counts[length]`` pieces of each length.
 
-    Fixing less of the solution leaves best fit more small pieces to fill gaps with; the
-    share that needs the fewest sequences is taken.
+    Fixing less of the solution leaves best fit more pieces to fill gaps with; the share of it that needs the
+    fewest sequences is taken.
     """
-    solution = solve_configurations(counts, capacity)
+    sizes, demand = group_lengths(counts, capacity)
+    solution = solve_configurations(sizes, demand, capacity)
     plans = []
     for share in SHARES:
-        patterns = round_down(solution, counts, share)
         left = counts.copy()
-        for pattern, times in patterns:
-            np.subtract.at(left, list(pattern), times)
-        plans.append(patterns + best_fit(left, capacity))
+        begun = round_patterns({pattern: times * share for pattern, times in solution.items()}, sizes, left, capacity)
+        plans.append(best_fit(left, capacity, begun))
     return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 

@@ -141,6 +141,32 @@ def test_plans_cover_the_histogram(lengths):
     assert (held == counts).all()
 
 
+def held_by_program(counts: np.ndarray) -> float:
+    """Share of all tokens that the rounded patterns hold before best fit."""
+    sizes, demand = packing.group_lengths(counts, packing.CAPACITY)
+    left = counts.copy()
+    packing.round_patterns(packing.solve_configurations(sizes, demand, packing.CAPACITY), sizes, left, packing.CAPACITY)
+    return 1 - left @ np.arange(len(left)) / (counts @ np.arange(len(counts)))
+
+
+def sequences(plan: list) -> int:
+    return sum(times for _, times in plan)
+
+
+def test_linear_program_packs_most_tokens():
+    lengths = np.random.default_rng(1).lognormal(6, 0.9, 50_000).clip(1, packing.CAPACITY).astype(int)
+    counts = np.bincount(lengths, minlength=packing.CAPACITY + 1)
+    assert held_by_program(counts) >= 0.9
+    assert sequences(packing.plan_sequences(counts)) <= 1.001 * lengths.sum() / packing.CAPACITY
+
+
+def test_linear_program_beats_best_fit():
+    """Lengths around a half and a quarter of a sequence, which best fit combines badly."""
+    counts = np.zeros(packing.CAPACITY + 1, dtype=np.int64)
+    counts[[1044, 552, 532, 472]] = 6000, 6000, 6000, 12000
+    assert sequences(packing.plan_sequences(counts)) == 9000 < sequences(packing.best_fit(counts.copy(), packing.CAPACITY))
+
+
 def test_empty_table(spark, no_documents, tokenizers, ranks, tmp_path):
     assert packing.pack_documents(no_documents, tokenizers).count() == 0
     assert byte_bpe.encode(no_documents, ranks).count() == 0
