@@ -33,8 +33,8 @@ def passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs)
+    """All documents' tokens, each piece with its ids and its place in a sequence of 2048."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

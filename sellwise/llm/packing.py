@@ -219,13 +219,17 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFra
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of each document's ids (with end id 0): doc_id, piece, start, length, ids_crc32.
 
+    ``with_ids`` adds the piece's ``token_ids``, little-endian unsigned 32-bit.
+
     Only documents longer than ``capacity`` are cut; their first piece takes what is left
     over by full pieces. A null text counts as empty and gives the end id alone.
     """
     end = np.array([END_ID], dtype="<u4").tobytes()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"][: 5 + with_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: 5 + with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_file)
@@ -239,29 +243,28 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAP
                     total = len(tokens) // 4
                     borders = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     rows += [
-                        (doc_id, n, a, b - a, zlib.crc32(tokens[4 * a : 4 * b]))
+                        (doc_id, n, a, b - a, zlib.crc32(own := tokens[4 * a : 4 * b]), own)[: len(names)]
                         for n, (a, b) in enumerate(zip(borders, borders[1:], strict=False))
                     ]
                 columns = zip(*rows, strict=True)
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long"
-    )
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", token_ids binary" * with_ids
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizers: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizers: str | None = None, capacity: int = CAPACITY, with_ids: bool = False
+) -> DataFrame:
     """Tokenize documents, cut the long ones and pack all pieces into sequences.
 
+    With ``with_ids``, the ``token_ids`` of a sequence's pieces, joined in order of ``offset``, are ready to train on.
+
     ``tokenizers`` is the folder of tokenizer files, by default ``$TOKENIZER_DIR``. Rows
     that repeat a doc_id are packed each on its own; an empty table gives no pieces.
     """
     tokenizer_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = materialize(cut_documents(documents, tokenizer_file, capacity), "pieces")
+    pieces = materialize(cut_documents(documents, tokenizer_file, capacity, with_ids), "pieces")
     return pack(pieces, ["doc_id", "piece", "ids_crc32"], capacity)
 
 

@@ -6,6 +6,8 @@ import os
 
 import pytest
 from made_up import SCHEMA, words
+from tokenizers import Tokenizer
+
 
 @pytest.fixture(scope="session")
 def tokenizers():
@@ -56,3 +58,11 @@ def clashing(odd_documents):
 
     names = ["row", "row_key", "n_words", "kept_text", "others", "starts", "quality", "words", "node", "fingerprint"]
     return odd_documents.select("*", *(F.lit(1).alias(n) for n in names))
+
+
+@pytest.fixture(scope="session")
+def library(tokenizers):
+    """Token ids of a text by the tokenizers library."""
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import corpus_pipeline
+import numpy as np
 
 from made_up import SCHEMA, words
 
@@ -31,11 +34,19 @@ def test_stages_keep_clean_documents(spark, tmp_path, odd_documents):
     assert set(texts) == {2, 3, 7, 8, 9} and texts[7] == dict(rows)[7] and texts[8].split() == prose(54).split()
 
 
-def test_run_packs_all_that_is_left(spark, tmp_path, odd_documents):
-    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {"doc_id", "piece", "length", "sequence_id", "offset"} <= set(packed.columns)
-    assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+def test_run_packs_all_that_is_left(spark, tmp_path, library):
+    """The sequences hold the ids of every clean text, end to end, and nothing else."""
+    texts = {1: prose(60), 2: prose(61, 3000), 3: prose(62), 4: "buy now " * 50}
+    rows = [(i, t, "en", "made-up", len(t)) for i, t in texts.items()]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect()
+    ids = {i: b"".join(r["token_ids"] for r in packed if r["doc_id"] == i) for i in texts}
+    assert ids == {i: np.array([*library(t), 0], "<u4").tobytes() if i < 4 else b"" for i, t in texts.items()}
+    ends = defaultdict(int)
+    for r in sorted(packed, key=lambda r: r["offset"]):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= 2048
 
 
 def test_run_on_an_empty_table(spark, tmp_path, no_documents):

@@ -18,13 +18,6 @@ from sellwise.llm import byte_bpe, chunks, packing, perfect_hash, token_files
 from sellwise.llm.words import mix
 
 
-@pytest.fixture(scope="module")
-def library(tokenizers):
-    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.fixture(scope="module")
 def ranks(tokenizers):
     return os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
