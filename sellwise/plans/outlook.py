@@ -301,10 +301,14 @@ def promotion_aftereffect(spark: SparkSession, base: str) -> DataFrame:
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def weekly_quantity_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """One small summary of account quantities per product and week."""
+    return summarize(current_sellout(spark, base).where(is_yearweek("yearweek")), ["product", "yearweek"])
+
+
 def store_quantity_summaries(spark: SparkSession, base: str) -> DataFrame:
-    """Write a table with one small summary of account quantities per product and week, and return it."""
-    rows = current_sellout(spark, base).where(is_yearweek("yearweek"))
-    return stored(summarize(rows, ["product", "yearweek"]), "quantity-summaries")
+    """Write the summaries per product and week to a table, and return it."""
+    return stored(weekly_quantity_summaries(spark, base), "quantity-summaries")
 
 
 def quantity_quantiles(summaries: DataFrame, start: str, end: str) -> DataFrame:
